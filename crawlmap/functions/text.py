@@ -38,7 +38,7 @@ def trailing_slash(permalink_structure: Column) -> Column:
 
 def home_host(home: Column) -> Column:
     """Lower-cased host of a home URL ('' when it has no scheme)."""
-    return F.lower(F.regexp_extract(home, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    return F.lower(F.regexp_extract(home, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def day(ts: Column) -> Column:

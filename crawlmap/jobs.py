@@ -247,3 +247,213 @@ def sitemap_entries(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
 def rewrite_urls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, rewrite=https_rewrite) -> DataFrame:
     return build(spark, tables_dir, as_of, rewrite=rewrite).sitemap_entries().select(
         "site_id", "section", "item_key", "page_no", "loc")
+
+
+# ---- ordering, rendering and files ---------------------------------------
+DEFAULT_NOW = "2026-07-01T00:00:00Z"
+
+
+def ordered_entries(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.render import ordered_entries as order
+    return order(build(spark, tables_dir, as_of).internal_entries())
+
+
+def render_standard(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.render import render_standard as render
+    b = build(spark, tables_dir, as_of)
+    return render(ordered_entries(spark, tables_dir, as_of), b.settings)
+
+
+def render_mobile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.render import render_mobile as render
+    b = build(spark, tables_dir, as_of)
+    return render(ordered_entries(spark, tables_dir, as_of), b.settings)
+
+
+def sitemap_shards(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                   shard_size: int = 50_000) -> DataFrame:
+    from crawlmap.plans.render import sitemap_shards as shards
+    return shards(ordered_entries(spark, tables_dir, as_of), shard_size)
+
+
+def sitemap_documents(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                      shard_size: int = 50_000) -> DataFrame:
+    from crawlmap.plans import sitemaps
+    from crawlmap.plans.render import ordered_entries as order
+    from crawlmap.plans.render import sitemap_documents as docs
+    b = build(spark, tables_dir, as_of)
+    return docs(order(b.internal_entries()), sitemaps.site_rows(b).where("active"), shard_size)
+
+
+def _root(spark: SparkSession, root: str | None) -> str:
+    from crawlmap.session import output_root
+    return root or output_root(spark)
+
+
+def publish_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                     root: str | None = None) -> DataFrame:
+    from crawlmap.plans import sitemaps
+    return sitemaps.publish_sitemaps(build(spark, tables_dir, as_of), _root(spark, root))
+
+
+def build_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                   root: str | None = None) -> DataFrame:
+    """Validate and quarantine the inputs, then publish every active site's sitemap."""
+    from crawlmap.plans import sitemaps
+    from crawlmap.sources.load import load_content_tables as load
+    out = _root(spark, root)
+    load(spark, tables_dir, f"{out.rstrip('/')}/_inputs").collect()
+    return sitemaps.build_sitemaps(build(spark, tables_dir, as_of), out)
+
+
+def sitemap_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                   root: str | None = None) -> DataFrame:
+    """Publish the sitemaps, then read the plain files back."""
+    from crawlmap.sources.report import sitemap_report as report
+    manifest = publish_sitemaps(spark, tables_dir, as_of, root)
+    paths = [r["path"] for r in manifest.select("path").collect()]
+    return report(spark, paths)
+
+
+def load_content_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from crawlmap.session import scratch_path
+    from crawlmap.sources.load import load_content_tables as load
+    return load(spark, tables_dir, out_dir or scratch_path(spark, "loaded"))
+
+
+def normalize_site_settings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve the stored options, write the settings table back, and return it."""
+    from crawlmap.session import scratch_path
+    out = out_dir or scratch_path(spark, "settings")
+    cfg.normalize_site_settings(tables(spark, tables_dir).sites).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# ---- publications, robots and pings --------------------------------------
+def manifest_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from crawlmap.plans.publish import manifest_upsert as upsert
+    from crawlmap.session import scratch_path
+    out = out_dir or scratch_path(spark, "manifest")
+    upsert(tables(spark, tables_dir).published_files).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def robots_directives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.plans.publish import manifest_upsert as upsert
+    from crawlmap.plans.publish import robots_directives as robots
+    b = build(spark, tables_dir)
+    return robots(b.frame, upsert(b.t.published_files))
+
+
+def rebuild_schedule(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
+    from crawlmap.streaming.saves import rebuild_schedule as schedule
+    return schedule(tables(spark, tables_dir).save_events, delay_seconds)
+
+
+def notification_outbox(spark: SparkSession, tables_dir: str, services=None) -> DataFrame:
+    from crawlmap.plans.publish import DEFAULT_PING_SERVICES, manifest_upsert as upsert
+    from crawlmap.plans.publish import notification_outbox as outbox
+    b = build(spark, tables_dir)
+    schedule = rebuild_schedule(spark, tables_dir)
+    return outbox(schedule, b.frame, upsert(b.t.published_files), services or DEFAULT_PING_SERVICES)
+
+
+# ---- saves and staleness -------------------------------------------------
+def relevant_saves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.streaming.saves import relevant_saves as keep
+    return keep(tables(spark, tables_dir).save_events)
+
+
+def late_saves(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    from crawlmap.streaming.saves import late_saves as late
+    return late(tables(spark, tables_dir).save_events, lateness_seconds)
+
+
+def invalidation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.streaming.saves import invalidation_log as log, relevant_saves as keep
+    t = tables(spark, tables_dir)
+    return log(keep(t.save_events), t.site_changes)
+
+
+def stale_sites(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    from crawlmap.plans.publish import manifest_upsert as upsert
+    from crawlmap.streaming import saves as sv
+    t = tables(spark, tables_dir)
+    cutoff = F.lit(now).cast("timestamp")
+    current = upsert(t.published_files.where(F.col("published_at") <= cutoff))
+    log = sv.invalidation_log(sv.relevant_saves(t.save_events), t.site_changes)
+    return sv.stale_sites(cfg.site_gate(t.sites), log, current, now)
+
+
+def rebuild_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.streaming.saves import rebuild_load as load
+    return load(rebuild_schedule(spark, tables_dir))
+
+
+def refresh_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, now: str = DEFAULT_NOW,
+                     root: str | None = None) -> DataFrame:
+    from crawlmap.streaming.refresh import refresh_sitemaps as refresh
+    return refresh(spark, tables_dir, as_of, now, _root(spark, root))
+
+
+def _stream_source(spark: SparkSession, tables_dir: str, source_dir: str | None) -> str:
+    """The folder the save stream reads: the given one, or the save_events table's file."""
+    from crawlmap.sources.tables import table_path
+    return source_dir or table_path(tables_dir, "save_events")
+
+
+def rebuild_schedule_stream(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
+                            work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    from crawlmap.session import scratch_path
+    from crawlmap.streaming.throttle import run_throttle
+    return run_throttle(spark, _stream_source(spark, tables_dir, source_dir),
+                        work_dir or scratch_path(spark, "throttle"), files_per_batch=files_per_batch)
+
+
+def refresh_sitemaps_stream(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
+                            work_dir: str | None = None, as_of: str = DEFAULT_AS_OF,
+                            root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    from crawlmap.session import scratch_path
+    from crawlmap.streaming.refresh import refresh_stream
+    return refresh_stream(spark, tables_dir, _stream_source(spark, tables_dir, source_dir),
+                          work_dir or scratch_path(spark, "refresh"), _root(spark, root), as_of,
+                          files_per_batch=files_per_batch)
+
+
+# ---- monitoring ----------------------------------------------------------
+def section_frequency_summary(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import section_frequency_summary as summary
+    return summary(sitemap_entries(spark, tables_dir, as_of))
+
+
+def duplicate_locations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import duplicate_locations as dups
+    return dups(sitemap_entries(spark, tables_dir, as_of))
+
+
+def invalid_locations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import invalid_locations as invalid
+    return invalid(ordered_entries(spark, tables_dir, as_of), tables(spark, tables_dir).sites)
+
+
+def sitemap_changes(spark: SparkSession, tables_dir: str, as_of_old: str = "2026-06-01",
+                    as_of_new: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import sitemap_changes as changes
+    return changes(ordered_entries(spark, tables_dir, as_of_old), ordered_entries(spark, tables_dir, as_of_new))
+
+
+def unused_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.plans.monitoring import unused_exclusions as unused
+    t = tables(spark, tables_dir)
+    return unused(cfg.exclusion_ids(cfg.site_settings(t.sites)), t.posts)
+
+
+def entry_count_estimate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import entry_count_estimate as estimate
+    return estimate(sitemap_entries(spark, tables_dir, as_of))
+
+
+def cadence_quantiles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans.monitoring import cadence_quantiles as quantiles
+    b = build(spark, tables_dir, as_of)
+    return quantiles(b.cadence, b.public)

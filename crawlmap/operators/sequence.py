@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlmap.session import cut_lineage
+from crawlmap.session import cut_lineage, ship_library
 
 BROADCAST_OFFSET_ROWS = 2_000_000
 _SENTINEL = np.iinfo(np.int64).min
@@ -100,6 +100,7 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order_cols: list, value_co
     (null for a group's first row under ``max``).
     """
     spark = df.sparkSession
+    ship_library()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in group_cols + list(order_cols)]
     parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -79,3 +79,20 @@ def cut_lineage(df):
     """Materialise ``df`` into the reliable checkpoint folder and return it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_library() -> None:
+    """Send crawlmap's own functions to executors by value.
+
+    Executor-side Python (Arrow batch functions) then runs even where the
+    package is not installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules["crawlmap"]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass

@@ -25,7 +25,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("site_id", L), ("home", S), ("blog_public", B), ("show_on_front", S), ("page_on_front", L),
         ("page_for_posts", L), ("posts_per_page", I), ("permalink_structure", S), ("paged", B),
         ("subdomain_install", B), ("main_cat_id", L), ("options_json", S), ("debug", B),
-        ("ping_enabled", B), ("registered", TS)),
+        ("ping_enabled", B), ("registered", NTZ)),
     "posts": _schema(
         ("site_id", L), ("id", L), ("post_author", L), ("post_name", S), ("post_type", S),
         ("post_status", S), ("post_password", S), ("post_parent", L), ("post_date", NTZ),
@@ -39,7 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("site_id", L), ("object_id", L), ("term_taxonomy_id", L), ("term_order", I)),
     "site_users": _schema(
         ("site_id", L), ("id", L), ("user_nicename", S), ("display_name", S),
-        ("user_registered", TS), ("is_author", B)),
+        ("user_registered", NTZ), ("is_author", B)),
     "post_types": _schema(
         ("site_id", L), ("post_type", S), ("is_public", B), ("is_builtin", B), ("type_order", I),
         ("rewrite_slug", S)),
@@ -170,3 +170,18 @@ def content_scan(posts: DataFrame) -> DataFrame:
                     F.col("post_date").cast(NTZ).alias("post_date"),
                     F.col("post_modified").cast(NTZ).alias("post_modified"))
             .dropDuplicates(["site_id", "id"]))
+
+
+class SiteSubset(ContentTables):
+    """The same tables restricted to the sites listed in ``site_ids`` (a site_id column).
+
+    The restriction is a left-semi join on ``site_id`` applied at the scan,
+    so every downstream plan only touches the chosen sites' rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, site_ids: DataFrame):
+        super().__init__(spark, root)
+        self.site_ids = site_ids.select("site_id").distinct()
+
+    def raw(self, name: str) -> DataFrame:
+        return super().raw(name).join(self.site_ids, "site_id", "left_semi")
