@@ -90,7 +90,7 @@ def page_children(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
-    return eligibility.page_priority(b.public, b.t.posts)
+    return eligibility.page_priority(b.public, b.posts)
 
 
 # ---- revisions and trees -------------------------------------------------
@@ -117,7 +117,7 @@ def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
-    return terms.primary_categories(b.t.posts, b.t.term_relationships, b.t.term_taxonomy, b.category_paths)
+    return terms.primary_categories(b.posts, b.t.term_relationships, b.t.term_taxonomy, b.category_paths)
 
 
 # ---- terms and statistics ------------------------------------------------

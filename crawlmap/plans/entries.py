@@ -25,6 +25,7 @@ from crawlmap.functions.frequency import (PRIORITY_TYPE, SECTION_RANK, frequency
 from crawlmap.functions.text import day
 from crawlmap.operators import eligibility, revisions, stats, terms, trees, urls
 from crawlmap.sources import settings as cfg
+from crawlmap.session import cut_lineage
 from crawlmap.sources.tables import ContentTables
 
 ENTRY_COLUMNS = ["site_id", "section", "item_key", "page_no", "loc", "lastmod", "changefreq", "priority"]
@@ -73,6 +74,17 @@ class SitemapBuild:
         self.overrides = page_size_overrides
         self.rewrite = rewrite
 
+    # ---- shared inputs ---------------------------------------------------
+    @cached_property
+    def posts(self) -> DataFrame:
+        """De-duplicated posts, materialised once per build.
+
+        Every section reads posts; checkpointing the typed, unique rows
+        replaces a dedupe shuffle per use with one, and the checkpoint keeps
+        its (site_id, id) hash partitioning for the joins on that key.
+        """
+        return cut_lineage(self.t.posts)
+
     # ---- per-site frames -------------------------------------------------
     @cached_property
     def frame(self) -> DataFrame:
@@ -100,7 +112,7 @@ class SitemapBuild:
     # ---- items -----------------------------------------------------------
     @cached_property
     def public(self) -> DataFrame:
-        return eligibility.public_content(self.t.posts, self.t.post_types)
+        return eligibility.public_content(self.posts, self.t.post_types)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -109,11 +121,11 @@ class SitemapBuild:
 
     @cached_property
     def cadence(self) -> DataFrame:
-        return revisions.revision_cadence(self.public, self.t.posts, self.as_of)
+        return revisions.revision_cadence(self.public, self.posts, self.as_of)
 
     @cached_property
     def page_tree(self) -> DataFrame:
-        return trees.page_tree(self.t.posts)
+        return trees.page_tree(self.posts)
 
     @cached_property
     def category_tree(self) -> DataFrame:
@@ -125,7 +137,7 @@ class SitemapBuild:
 
     @cached_property
     def primary_categories(self) -> DataFrame:
-        return terms.primary_categories(self.t.posts, self.t.term_relationships, self.t.term_taxonomy,
+        return terms.primary_categories(self.posts, self.t.term_relationships, self.t.term_taxonomy,
                                         self.category_paths, self.t.sites)
 
     @cached_property
@@ -136,23 +148,23 @@ class SitemapBuild:
     # ---- statistics ------------------------------------------------------
     @cached_property
     def blog_stats(self) -> DataFrame:
-        return stats.blog_stats(self.t.posts, self.as_of)
+        return stats.blog_stats(self.posts, self.as_of)
 
     @cached_property
     def author_stats(self) -> DataFrame:
-        return stats.author_stats(self.t.posts, self.as_of)
+        return stats.author_stats(self.posts, self.as_of)
 
     @cached_property
     def archive_stats(self) -> DataFrame:
-        return stats.archive_stats(self.t.posts, self.as_of)
+        return stats.archive_stats(self.posts, self.as_of)
 
     @cached_property
     def term_stats(self) -> DataFrame:
-        return terms.term_stats(self.t.posts, self.t.term_relationships, self.t.term_taxonomy, self.as_of)
+        return terms.term_stats(self.posts, self.t.term_relationships, self.t.term_taxonomy, self.as_of)
 
     @cached_property
     def active_terms(self) -> DataFrame:
-        return terms.active_terms(self.t.posts, self.t.term_relationships, self.t.term_taxonomy,
+        return terms.active_terms(self.posts, self.t.term_relationships, self.t.term_taxonomy,
                                   self.t.terms, self.t.sites, self.category_tree)
 
     @cached_property
@@ -161,7 +173,7 @@ class SitemapBuild:
 
     # ---- sections --------------------------------------------------------
     def home_entries(self) -> DataFrame:
-        front = self.t.posts.select("site_id", F.col("id").alias("front_page_id"),
+        front = self.posts.select("site_id", F.col("id").alias("front_page_id"),
                                     day(F.col("post_modified")).alias("_front_mod"))
         rows = (self.listed.where(F.col("front_page_id") != 0)
                 .join(front, ["site_id", "front_page_id"], "left"))
@@ -196,7 +208,7 @@ class SitemapBuild:
     def page_items(self) -> DataFrame:
         pages = self.eligible.where(F.col("post_type") == "page").select(
             "site_id", "id", F.col("post_parent").alias("sort_parent"))
-        prio = eligibility.page_priority(self.public, self.t.posts).select("site_id", "id", "priority")
+        prio = eligibility.page_priority(self.public, self.posts).select("site_id", "id", "priority")
         return pages.join(prio, ["site_id", "id"])
 
     def page_entries(self) -> DataFrame:
@@ -209,7 +221,7 @@ class SitemapBuild:
         return self._items(self.post_items(), "posts", priority("0.6"), a1="post_parent", a2="id")
 
     def custom_items(self) -> DataFrame:
-        typed = eligibility.custom_type_content(self.t.posts, self.t.post_types)
+        typed = eligibility.custom_type_content(self.posts, self.t.post_types)
         allowed = self.switched("inc_custom_posts").select("site_id")
         return (self.eligible.join(allowed, "site_id", "left_semi")
                 .join(typed.select("site_id", "id", "type_order"), ["site_id", "id"])
