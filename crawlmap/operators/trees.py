@@ -3,18 +3,17 @@
 Pages point to parent pages and categories to parent categories; 0 means
 root.  Dumps contain broken pointers (to rows that do not exist) and loops.
 
-``resolve_tree`` walks every tree top-down, one level per iteration: the
-roots first (parent 0 or a parent that is not a node of the site), then the
-children of the previous level.  Each level is one join of the small
-frontier against the non-root nodes, which are hash-partitioned by
-``(site_id, parent)`` once and checkpointed, so an iteration only shuffles
-the frontier.  The number of iterations is the depth of the deepest tree,
-independent of the number of sites or nodes.
+``resolve_tree`` walks every tree top-down: the roots first (parent 0 or a
+parent that is not a node of the site), then the children of the previous
+level.  Each level is one join of the frontier against the non-root nodes,
+which are materialised once.  Levels are chained four at a time inside one
+plan and checkpointed together, so the number of passes is the depth of the
+deepest tree divided by four, independent of the number of sites or nodes.
 
 Nodes left over are exactly those on a loop or below one.  They are walked
 bottom-up with the set of visited ids until the walk would revisit a node,
 which is the semantics of a broken tree: the path starts at the last new
-node.  Lineage is cut after every iteration.
+node.  Lineage is cut after every pass.
 """
 
 from __future__ import annotations
@@ -27,24 +26,38 @@ from crawlmap.session import cut_lineage
 TREE_COLUMNS = ["site_id", "id", "path", "depth", "broken", "cycle", "on_cycle", "ancestors"]
 
 
-def _top_down(inner: DataFrame, roots: DataFrame) -> list[DataFrame]:
-    levels = [roots]
-    frontier = roots
-    while True:
-        parents = frontier.select("site_id", F.col("id").alias("parent"), F.col("path").alias("_ppath"),
-                                  F.col("depth").alias("_pdepth"), F.col("broken").alias("_pbroken"),
-                                  F.col("ancestors").alias("_panc"))
-        level = cut_lineage(
-            inner.join(parents, ["site_id", "parent"])
+LEVELS_PER_PASS = 4
+
+
+def _children(inner: DataFrame, frontier: DataFrame) -> DataFrame:
+    parents = frontier.select("site_id", F.col("id").alias("parent"), F.col("path").alias("_ppath"),
+                              F.col("depth").alias("_pdepth"), F.col("broken").alias("_pbroken"),
+                              F.col("ancestors").alias("_panc"))
+    return (inner.join(parents, ["site_id", "parent"])
             .select("site_id", "id",
                     F.concat(F.col("_ppath"), F.lit("/"), F.col("label")).alias("path"),
                     (F.col("_pdepth") + 1).alias("depth"),
                     F.col("_pbroken").alias("broken"),
                     F.array_append(F.col("_panc"), F.col("id")).alias("ancestors")))
-        if level.isEmpty():
+
+
+def _top_down(inner: DataFrame, roots: DataFrame) -> list[DataFrame]:
+    """Resolve levels below ``roots``, ``LEVELS_PER_PASS`` levels per materialised pass."""
+    levels = [roots]
+    frontier = roots
+    while True:
+        chunk, level = [], frontier
+        for step in range(LEVELS_PER_PASS):
+            level = _children(inner, level)
+            chunk.append(level.withColumn("_step", F.lit(step)))
+        done = chunk[0]
+        for part in chunk[1:]:
+            done = done.unionByName(part)
+        done = cut_lineage(done)
+        levels.append(done.drop("_step"))
+        frontier = done.where(F.col("_step") == LEVELS_PER_PASS - 1).drop("_step")
+        if frontier.isEmpty():
             return levels
-        levels.append(level)
-        frontier = level
 
 
 def _walk_loops(residual: DataFrame) -> DataFrame:
@@ -57,17 +70,16 @@ def _walk_loops(residual: DataFrame) -> DataFrame:
         F.array(F.col("id")).alias("ancestors"), F.lit(None).cast("bigint").alias("repeat")))
     finished = []
     while not state.isEmpty():
-        moved = (state.join(edges, ["site_id", "cur"])
-                 .withColumn("_hit", F.array_contains(F.col("ancestors"), F.col("_next"))))
-        finished.append(cut_lineage(
-            moved.where("_hit").select("site_id", "id", "path", "ancestors",
-                                       F.col("_next").alias("repeat"))))
-        state = cut_lineage(
-            moved.where(~F.col("_hit"))
-            .select("site_id", "id", F.col("_next").alias("cur"),
-                    F.concat(F.col("_nlabel"), F.lit("/"), F.col("path")).alias("path"),
-                    F.array_append(F.col("ancestors"), F.col("_next")).alias("ancestors"),
-                    F.col("repeat")))
+        moved = cut_lineage(
+            state.join(edges, ["site_id", "cur"])
+            .withColumn("_hit", F.array_contains(F.col("ancestors"), F.col("_next"))))
+        finished.append(moved.where("_hit").select("site_id", "id", "path", "ancestors",
+                                                   F.col("_next").alias("repeat")))
+        state = (moved.where(~F.col("_hit"))
+                 .select("site_id", "id", F.col("_next").alias("cur"),
+                         F.concat(F.col("_nlabel"), F.lit("/"), F.col("path")).alias("path"),
+                         F.array_append(F.col("ancestors"), F.col("_next")).alias("ancestors"),
+                         F.col("repeat")))
     done = finished[0]
     for part in finished[1:]:
         done = done.unionByName(part)
@@ -92,8 +104,7 @@ def resolve_tree(nodes: DataFrame) -> DataFrame:
                 (F.col("parent") != 0).alias("broken"), F.array(F.col("id")).alias("ancestors")))
     inner = cut_lineage(
         tagged.where((F.col("parent") != 0) & F.col("_known").isNotNull())
-        .select("site_id", "id", "parent", "label")
-        .repartition("site_id", "parent"))
+        .select("site_id", "id", "parent", "label"))
     levels = _top_down(inner, roots)
     resolved = levels[0]
     for level in levels[1:]:

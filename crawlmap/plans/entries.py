@@ -25,7 +25,7 @@ from crawlmap.functions.frequency import (PRIORITY_TYPE, SECTION_RANK, frequency
 from crawlmap.functions.text import day
 from crawlmap.operators import eligibility, revisions, stats, terms, trees, urls
 from crawlmap.sources import settings as cfg
-from crawlmap.session import cut_lineage
+from crawlmap.session import broadcast_if_small, cut_lineage
 from crawlmap.sources.tables import ContentTables
 
 ENTRY_COLUMNS = ["site_id", "section", "item_key", "page_no", "loc", "lastmod", "changefreq", "priority"]
@@ -88,7 +88,8 @@ class SitemapBuild:
     # ---- per-site frames -------------------------------------------------
     @cached_property
     def frame(self) -> DataFrame:
-        return cfg.site_frame(self.t.sites)
+        """Per-site settings, gate, roles and URL parts: one row per site, broadcast when small."""
+        return broadcast_if_small(cfg.site_frame(self.t.sites))
 
     @cached_property
     def listed(self) -> DataFrame:
@@ -103,11 +104,11 @@ class SitemapBuild:
 
     @cached_property
     def exclusions(self) -> DataFrame:
-        return cfg.exclusion_ids(self.settings)
+        return broadcast_if_small(cfg.exclusion_ids(self.settings))
 
     @cached_property
     def roles(self) -> DataFrame:
-        return cfg.front_page_roles(self.t.sites)
+        return self.frame.select("site_id", "front_page_id", "blog_page_id")
 
     # ---- items -----------------------------------------------------------
     @cached_property

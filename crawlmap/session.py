@@ -63,10 +63,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for published sitemap files.
 
-    ``crawlmap.output.root`` names it; without that setting each call gets a
+    ``spark.crawlmap.output.root`` names it; without that setting each call gets a
     fresh folder under the shared checkpoint location.
     """
-    configured = spark.conf.get("crawlmap.output.root", None)
+    configured = spark.conf.get("spark.crawlmap.output.root", None)
     if configured:
         return configured
     path = scratch_path(spark, "sitemaps-out")
@@ -76,11 +76,27 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` into the reliable checkpoint folder and return it."""
+    """Materialise ``df`` into the reliable checkpoint folder and return it.
+
+    The checkpoint lives in the shared ``spark.checkpoint.dir`` (never a
+    local-only checkpoint), so the result survives the loss of executors.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df, max_rows: int = 2_000_000):
+    """Broadcast ``df`` when its counted size is within ``max_rows``; else leave it to a shuffle join.
+
+    The input is checkpointed first so the count and the later join read the
+    same rows.
+    """
+    from pyspark.sql import functions as F
+
+    fixed = cut_lineage(df)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+
+
 def ship_library() -> None:
     """Send crawlmap's own functions to executors by value.
 
