@@ -50,42 +50,55 @@ def paged_url(listing_loc: Column, page_no: Column, slash: Column) -> Column:
                     page_no.cast("string"), slash)
 
 
-def content_urls(public: DataFrame, frame: DataFrame, users: DataFrame, page_tree: DataFrame,
-                 post_types: DataFrame, primary: DataFrame) -> DataFrame:
-    """Absolute URL of every public post, page and custom-type item."""
-    site = frame.select("site_id", "base", "slash", "permalink_structure", "front_page_id")
-    authors = users.select("site_id", F.col("id").alias("post_author"),
-                           F.col("user_nicename").alias("_author"))
-    cats = primary.select("site_id", F.col("post_id").alias("id"), F.col("path").alias("_category"))
-    paths = page_tree.select("site_id", "id", F.col("path").alias("_page_path"))
-    slugs = post_types.select("site_id", "post_type", F.col("rewrite_slug").alias("_rewrite"))
+def _site_url_parts(frame: DataFrame) -> DataFrame:
+    return frame.select("site_id", "base", "slash", "permalink_structure", "front_page_id")
+
 
-    posts = (public.where(F.col("post_type") == "post")
-             .join(site, "site_id")
-             .join(authors, ["site_id", "post_author"], "left")
-             .join(cats, ["site_id", "id"], "left"))
-    posts = posts.select("site_id", "id", post_url(
+def post_urls(items: DataFrame, frame: DataFrame, users: DataFrame, primary: DataFrame) -> DataFrame:
+    """URLs of posts from each site's template."""
+    authors = users.select("site_id", F.col("id").alias("post_author"), F.col("user_nicename").alias("_author"))
+    cats = primary.select("site_id", F.col("post_id").alias("id"), F.col("path").alias("_category"))
+    rows = (items.where(F.col("post_type") == "post")
+            .join(_site_url_parts(frame), "site_id")
+            .join(authors, ["site_id", "post_author"], "left")
+            .join(cats, ["site_id", "id"], "left"))
+    return rows.select("site_id", "id", post_url(
         {"base": F.col("base"), "permalink_structure": F.col("permalink_structure")},
         {"post_date": F.col("post_date"), "post_name": F.col("post_name"), "id": F.col("id"),
          "author": F.col("_author"), "category": F.col("_category")}).alias("loc"))
 
-    pages = (public.where(F.col("post_type") == "page")
-             .join(site, "site_id")
-             .join(paths, ["site_id", "id"], "left")
-             .select("site_id", "id",
-                     F.when(F.col("id") == F.col("front_page_id"), F.concat(F.col("base"), F.lit("/")))
-                     .otherwise(listing_url(F.col("base"), F.col("_page_path"), F.col("slash")))
-                     .alias("loc")))
-
-    custom = (public.where(~F.col("post_type").isin("post", "page"))
-              .join(site, "site_id")
-              .join(slugs, ["site_id", "post_type"], "left")
-              .select("site_id", "id",
-                      listing_url(F.col("base"),
-                                  F.concat(F.coalesce(F.col("_rewrite"), F.col("post_type")), F.lit("/"),
-                                           F.col("post_name")),
-                                  F.col("slash")).alias("loc")))
-    return posts.unionByName(pages).unionByName(custom)
+
+def page_urls(items: DataFrame, frame: DataFrame, page_tree: DataFrame) -> DataFrame:
+    """URLs of pages from their slug paths; the static front page is the home URL."""
+    paths = page_tree.select("site_id", "id", F.col("path").alias("_page_path"))
+    return (items.where(F.col("post_type") == "page")
+            .join(_site_url_parts(frame), "site_id")
+            .join(paths, ["site_id", "id"], "left")
+            .select("site_id", "id",
+                    F.when(F.col("id") == F.col("front_page_id"), F.concat(F.col("base"), F.lit("/")))
+                    .otherwise(listing_url(F.col("base"), F.col("_page_path"), F.col("slash")))
+                    .alias("loc")))
+
+
+def custom_urls(items: DataFrame, frame: DataFrame, post_types: DataFrame) -> DataFrame:
+    """URLs of custom-type items: /<rewrite slug or type name>/<slug>."""
+    slugs = post_types.select("site_id", "post_type", F.col("rewrite_slug").alias("_rewrite"))
+    return (items.where(~F.col("post_type").isin("post", "page"))
+            .join(_site_url_parts(frame), "site_id")
+            .join(slugs, ["site_id", "post_type"], "left")
+            .select("site_id", "id",
+                    listing_url(F.col("base"),
+                                F.concat(F.coalesce(F.col("_rewrite"), F.col("post_type")), F.lit("/"),
+                                         F.col("post_name")),
+                                F.col("slash")).alias("loc")))
+
+
+def content_urls(public: DataFrame, frame: DataFrame, users: DataFrame, page_tree: DataFrame,
+                 post_types: DataFrame, primary: DataFrame) -> DataFrame:
+    """Absolute URL of every public post, page and custom-type item."""
+    return (post_urls(public, frame, users, primary)
+            .unionByName(page_urls(public, frame, page_tree))
+            .unionByName(custom_urls(public, frame, post_types)))
 
 
 def archive_path(grain: Column, period_start: Column) -> Column:

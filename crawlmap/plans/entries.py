@@ -199,8 +199,16 @@ class SitemapBuild:
                       frequency_label(F.col("interval_days")), priority("0.8"), content=at_page,
                       count=F.col("num_posts") + F.col("protected_posts"))
 
+    def _urls(self, section: str) -> DataFrame:
+        full = self.public.select("site_id", "id", "post_type", "post_author", "post_name", "post_date")
+        if section == "pages":
+            return urls.page_urls(full, self.frame, self.page_tree)
+        if section == "posts":
+            return urls.post_urls(full, self.frame, self.t.site_users, self.primary_categories)
+        return urls.custom_urls(full, self.frame, self.t.post_types)
+
     def _items(self, items: DataFrame, section: str, prio: Column | None, **sort) -> DataFrame:
-        rows = (items.join(self.content_urls, ["site_id", "id"])
+        rows = (items.join(self._urls(section), ["site_id", "id"])
                 .join(self.cadence.select("site_id", "id", "lastmod", "changefreq"), ["site_id", "id"]))
         return _entry(rows, section, F.col("id"), F.col("loc"), F.col("lastmod"), F.col("changefreq"),
                       prio if prio is not None else F.col("priority"), content=True,
@@ -305,7 +313,8 @@ class SitemapBuild:
     def extra_entries(self, extra_links: DataFrame | None = None) -> DataFrame:
         links = extra_links if extra_links is not None else self.t.extra_links
         rows = links.join(self.listed.select("site_id"), "site_id", "left_semi")
-        prio = F.round(F.col("priority").cast("decimal(30,10)"), 1)
+        # Out-of-range priorities (10 or more) cannot be written as one decimal; they become null.
+        prio = F.round(F.col("priority").cast("decimal(30,10)"), 1).try_cast(PRIORITY_TYPE)
         return _entry(rows, "extras", F.col("loc"), F.col("loc"), F.col("lastmod"),
                       label_raw_frequency(F.col("changefreq")), prio, s=F.col("loc"))
 
