@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmap.functions.text import home_host
+from crawlmap.session import cut_lineage
 
 MAX_URL_LENGTH = 2048
 EXACT_BELOW = 1000
@@ -68,9 +69,11 @@ def unused_exclusions(exclusions: DataFrame, posts: DataFrame) -> DataFrame:
 def entry_count_estimate(entries: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct URLs per site (HyperLogLog++), exact for small sites.
 
-    One sketch pass over all entries; only sites whose sketch says fewer than
-    ``EXACT_BELOW`` (with a safety margin) get an exact distinct count.
+    The (site, URL) pairs are materialised once; one sketch pass covers all
+    sites, and only sites whose sketch says fewer than ``EXACT_BELOW`` (with a
+    safety margin) get an exact distinct count.
     """
+    entries = cut_lineage(entries.select("site_id", "loc"))
     sketch = entries.groupBy("site_id").agg(F.approx_count_distinct("loc", relative_sd).alias("_approx"))
     small = sketch.where(F.col("_approx") < EXACT_BELOW * 1.5).select("site_id")
     exact = (entries.join(small, "site_id", "left_semi")

@@ -96,3 +96,17 @@ def test_interval_rounding_is_exact(spark):
     df = spark.createDataFrame([(70004, 20001), (10, 3), (-7, 2), (5, 0)], "a int, n bigint")
     got = [r[0] for r in df.select(days_per_change(F.col("a"), F.col("n"))).collect()]
     assert got == [Decimal("3.5000"), Decimal("3.3333"), Decimal("-3.5000"), None]
+
+
+def test_url_blocks(spark):
+    from crawlmap.plans.render import render_blocks
+    rows = [(1, 1, 'https://x.example/?a=1&b="é"', None, "weekly", Decimal("0.6")),
+            (2, 1, "https://m.example/a", None, "daily", Decimal("0.8"))]
+    ordered = spark.createDataFrame(
+        rows, "site_id bigint, seq bigint, loc string, lastmod date, changefreq string, priority decimal(2,1)")
+    settings = spark.createDataFrame([(1, False), (2, True)], "site_id bigint, mobile_sitemap boolean")
+    got = {r["site_id"]: r["block"] for r in render_blocks(ordered, settings).collect()}
+    assert got[1] == ("<url>\n\t<loc>https://x.example/?a=1&amp;b=&quot;é&quot;</loc>\n"
+                      "\t<changefreq>weekly</changefreq>\n\t<priority>0.6</priority>\n</url>")
+    assert got[2] == ("<url>\n\t<loc>https://m.example/a</loc>\n\t<lastmod></lastmod>\n"
+                      "\t<mobile:mobile/>\n</url>")
