@@ -282,14 +282,22 @@ class SitemapBuild:
                       frequency_label(F.col("interval_days")), priority("0.1"),
                       a1=F.unix_date(F.col("period_start")), count=F.col("num_posts"))
 
-    def listings(self) -> DataFrame:
-        """Every listing row (page 1) of the blog, term, author and archive sections."""
+    @cached_property
+    def listing_rows(self) -> DataFrame:
+        """Page-1 rows of the blog, term, author and archive listings, materialised once.
+
+        Both the listing entries and their extra pages read these rows.
+        """
         parts = [self.blog_entries(), self.category_entries(), self.tag_entries(), self.author_entries(),
                  self.archive_entries()]
-        out = parts[0]
+        out = parts[0].select(*INTERNAL_COLUMNS)
         for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.withColumnRenamed("item_key", "listing_key")
+            out = out.unionByName(part.select(*INTERNAL_COLUMNS))
+        return cut_lineage(out)
+
+    def listings(self) -> DataFrame:
+        """Every listing row (page 1) of the blog, term, author and archive sections."""
+        return self.listing_rows.withColumnRenamed("item_key", "listing_key")
 
     def page_sizes(self, listings: DataFrame | None = None) -> DataFrame:
         listings = listings if listings is not None else self.listings()
@@ -320,10 +328,8 @@ class SitemapBuild:
 
     # ---- whole sitemap ---------------------------------------------------
     def internal_entries(self) -> DataFrame:
-        parts = [self.home_entries(), self.blog_entries(), self.page_entries(), self.post_entries(),
-                 self.custom_post_entries(), self.category_entries(), self.tag_entries(),
-                 self.author_entries(), self.archive_entries(), self.paginated_entries(),
-                 self.extra_entries()]
+        parts = [self.home_entries(), self.listing_rows, self.page_entries(), self.post_entries(),
+                 self.custom_post_entries(), self.paginated_entries(), self.extra_entries()]
         out = parts[0].select(*INTERNAL_COLUMNS)
         for part in parts[1:]:
             out = out.unionByName(part.select(*INTERNAL_COLUMNS))
