@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from crawlmap.session import cut_lineage
 
-TREE_COLUMNS = ["site_id", "id", "path", "depth", "broken", "cycle", "on_cycle", "ancestors"]
-
-
 LEVELS_PER_PASS = 4
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmap.functions.frequency import SECTION_RANK
 from crawlmap.functions.text import base_url, home_host, trailing_slash
 
 SETTINGS_VERSION = "3.0"

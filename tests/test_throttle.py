@@ -5,7 +5,6 @@ import os
 import tempfile
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from crawlmap.sources.tables import SCHEMAS, ContentTables
