@@ -41,10 +41,18 @@ WINDOW_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructFi
                               T.StructField("first_save", T.TimestampType()), T.StructField("saves", T.LongType())])
 
 
-def _exists(path: str) -> bool:
+def _fs(path: str):
+    import pyarrow.fs as pafs
     if "://" in path:
-        return True
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), os.path.abspath(path)
+
+
+def _exists(path: str) -> bool:
+    """A state table is committed once Spark has written its success marker."""
+    import pyarrow.fs as pafs
+    fs, local = _fs(path)
+    return fs.get_file_info(f"{local}/_SUCCESS").type != pafs.FileType.NotFound
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,11 +67,14 @@ def _batch_dirs(state: str, batch_id: int) -> dict[str, str]:
 
 
 def _committed_batches(state: str) -> list[int]:
-    if not os.path.isdir(state):
+    import pyarrow.fs as pafs
+    fs, local = _fs(state)
+    if fs.get_file_info(local).type != pafs.FileType.Directory:
         return []
     ids = []
-    for name in os.listdir(state):
-        if name.startswith("batch=") and _exists(os.path.join(state, name, "marks")):
+    for info in fs.get_file_info(pafs.FileSelector(local)):
+        name = info.base_name
+        if name.startswith("batch=") and _exists(f"{state.rstrip('/')}/{name}/marks"):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
