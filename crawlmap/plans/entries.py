@@ -111,18 +111,20 @@ class SitemapBuild:
         return self.frame.select("site_id", "front_page_id", "blog_page_id")
 
     # ---- items -----------------------------------------------------------
+    # Public items, eligible items and cadences are read by several sections each;
+    # they are materialised once per build rather than re-derived per section.
     @cached_property
     def public(self) -> DataFrame:
-        return eligibility.public_content(self.posts, self.t.post_types)
+        return cut_lineage(eligibility.public_content(self.posts, self.t.post_types))
 
     @cached_property
     def eligible(self) -> DataFrame:
         items = self.public.join(self.listed.select("site_id"), "site_id", "left_semi")
-        return eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles)
+        return cut_lineage(eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles))
 
     @cached_property
     def cadence(self) -> DataFrame:
-        return revisions.revision_cadence(self.public, self.posts, self.as_of)
+        return cut_lineage(revisions.revision_cadence(self.public, self.posts, self.as_of))
 
     @cached_property
     def page_tree(self) -> DataFrame:
