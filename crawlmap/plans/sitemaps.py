@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlmap.plans import publish as pub
 from crawlmap.plans.entries import SitemapBuild
-from crawlmap.plans.render import ordered_entries, sitemap_documents
+from crawlmap.plans.render import SHARD_SIZE, ordered_entries, sitemap_documents
 from crawlmap.sources.settings import output_paths
 
 
@@ -15,9 +15,10 @@ def site_rows(build: SitemapBuild) -> DataFrame:
     return build.frame.select("site_id", "base", "mobile_sitemap", "debug", "active", "lists_entries")
 
 
-def documents(build: SitemapBuild, sites: DataFrame, stylesheet: str | None = None) -> DataFrame:
+def documents(build: SitemapBuild, sites: DataFrame, stylesheet: str | None = None,
+              shard_size: int = SHARD_SIZE) -> DataFrame:
     ordered = ordered_entries(build.internal_entries())
-    return sitemap_documents(ordered, sites, stylesheet=stylesheet)
+    return sitemap_documents(ordered, sites, shard_size=shard_size, stylesheet=stylesheet)
 
 
 def publish_sitemaps(build: SitemapBuild, root: str) -> DataFrame:
@@ -38,10 +39,10 @@ def fallback_folders(build: SitemapBuild) -> DataFrame:
         .otherwise(F.concat(F.lit("sitemaps/site-"), F.col("site_id").cast("string"))).alias("folder"))
 
 
-def build_sitemaps(build: SitemapBuild, root: str) -> DataFrame:
+def build_sitemaps(build: SitemapBuild, root: str, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Publish every active site's sitemap and return (site_id, path, gz_path, entries, is_mobile)."""
     folders = fallback_folders(build)
     sites = site_rows(build).where("active")
-    manifest = pub.publish(documents(build, sites), folders, root)
+    manifest = pub.publish(documents(build, sites, shard_size=shard_size), folders, root)
     return (manifest.join(sites.select("site_id", F.col("mobile_sitemap").alias("is_mobile")), "site_id")
             .select("site_id", "path", "gz_path", F.col("urls").cast("bigint").alias("entries"), "is_mobile"))

@@ -55,3 +55,18 @@ def test_rebuild_gives_identical_bytes(spark, golden_dir):
     second = build_sitemaps(SitemapBuild(ContentTables(spark, golden_dir), AS_OF), root).collect()[0]
     with open(second["gz_path"], "rb") as f:
         assert f.read() == before
+
+
+def test_large_site_gets_shards_and_an_index(spark, golden_dir):
+    root = tempfile.mkdtemp(prefix="crawlmap-golden-shards-")
+    build = SitemapBuild(ContentTables(spark, golden_dir), AS_OF)
+    manifest = build_sitemaps(build, root, shard_size=5).collect()[0]
+    assert manifest["entries"] == len(EXPECTED)
+    folder = os.path.dirname(manifest["path"])
+    shards = sorted(n for n in os.listdir(folder) if n.startswith("sitemap-") and n.endswith(".xml"))
+    assert shards == [f"sitemap-{n}.xml" for n in range(1, 6)]
+    with open(manifest["path"]) as index:
+        text = index.read()
+    assert text.count("<sitemap>") == 5 and f"{HOME}/sitemap-5.xml" in text
+    rows = sitemap_report(spark, [os.path.join(folder, n) for n in shards]).collect()
+    assert sorted(r["loc"][len(HOME):] for r in rows) == sorted(e[0] for e in EXPECTED)
