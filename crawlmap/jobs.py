@@ -308,11 +308,12 @@ def build_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 def sitemap_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                    root: str | None = None) -> DataFrame:
-    """Publish the sitemaps, then read the plain files back."""
+    """Publish the sitemaps into a fresh folder, then read every plain file back."""
+    from crawlmap.session import scratch_path
     from crawlmap.sources.report import sitemap_report as report
-    manifest = publish_sitemaps(spark, tables_dir, as_of, root)
-    paths = [r["path"] for r in manifest.select("path").collect()]
-    return report(spark, paths)
+    out = root or scratch_path(spark, "report")
+    publish_sitemaps(spark, tables_dir, as_of, out)
+    return report(spark, out, pattern="sitemap*.xml")
 
 
 def load_content_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

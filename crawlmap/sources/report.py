@@ -16,15 +16,19 @@ def _blank_to_null(col):
     return F.when(F.trim(col) != "", col)
 
 
-def sitemap_report(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def sitemap_report(spark: SparkSession, paths: list[str] | str, pattern: str | None = None) -> DataFrame:
     """One row per ``<url>`` element of the given sitemap files or folders.
 
+    With ``pattern`` (for example ``sitemap*.xml`` or ``sitemap*.xml.gz``)
+    the paths are folders searched recursively for matching file names.
     Entities are decoded by the XML reader; empty or missing elements are
     null; the frequency is shown with its first letter upper-cased.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.format("xml").option("rowTag", "url").option("ignoreNamespace", "true")
-           .schema(URL_ELEMENT).load(paths))
+    reader = spark.read.format("xml").option("rowTag", "url").option("ignoreNamespace", "true")
+    if pattern:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    raw = reader.schema(URL_ELEMENT).load(paths)
     freq = _blank_to_null(F.col("changefreq"))
     return raw.select(
         F.col("_metadata.file_path").alias("source"),
