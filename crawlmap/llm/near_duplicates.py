@@ -34,7 +34,7 @@ MINIMA, BAND_MINIMA, BANDS = 256, 6, 42
 _random = np.random.default_rng(20260701)
 _FACTORS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None] | np.uint32(1)
 _MASKS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None]
-#: Each quarter of the bands picks its central members in another order of the ids.
+#: Each quarter of the band keys picks its central members in another order of the ids.
 _HUB_ORDERS = [0, 0x2AAAAAAAAAAAAAAA, 0x0F0F0F0F0F0F0F0F, 0x33CC33CC33CC33CC]
 _SKETCH = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, signature array<bigint>, bands array<bigint>"
 
@@ -134,31 +134,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
                                ["doc_id", *digest], "left_semi")
                     .select("doc_id", "n_shingles", "signature", "bands"), "class-sketches")
 
-    order = F.get(F.array(*map(F.lit, _HUB_ORDERS)), F.pmod("band", F.lit(4)))
-    buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "bucket")).withColumn("hub_order", order)
-    hubs = (buckets.groupBy("bucket", "hub_order")
-            .agg(F.min(F.col("doc_id").bitwiseXOR(F.col("hub_order"))).alias("hub"), F.count("*").alias("n")).where("n > 1")
-            .select("bucket", F.col("hub").bitwiseXOR(F.col("hub_order")).alias("hub")))
-    spokes = (buckets.join(hubs, "bucket").where("doc_id <> hub")
-              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+    order = F.get(F.array(*map(F.lit, _HUB_ORDERS)), F.pmod("bucket", F.lit(4)).cast("int"))
+    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
+    hubs = (buckets.groupBy("bucket").agg(F.min(F.col("doc_id").bitwiseXOR(order)).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1").select("bucket", F.col("hub").bitwiseXOR(order).alias("hub")))
+    shared = staged(buckets.join(hubs, "bucket"), "shared-bands")
+    spokes = shared.where("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     sized = firsts.select("doc_id", "n_shingles", "signature")
     tried = staged(spokes.join(sized.alias("x"), F.col("a") == F.col("x.doc_id"))
                    .join(sized.alias("y"), F.col("b") == F.col("y.doc_id"))
                    .where(_could_link("x", "y", percent)).select("a", "b"), "central-pairs")
     parts = connected_components(_confirmed(tried, docs, width, percent))
 
-    placed = staged(firsts.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = staged(shared.select("bucket", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    rows = placed.select("*", F.posexplode("bands").alias("band", "bucket"))
-    mixed = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
              .groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("bucket", "main"))
-    rows = staged(rows.join(mixed, "bucket"), "mixed-bands")
+    rows = staged(placed.join(mixed, "bucket").join(firsts, "doc_id"), "mixed-bands")
     x, y = rows.where("component <> main").alias("x"), rows.alias("y")
+    earlier = F.slice("x.bands", F.lit(1), F.array_position("x.bands", F.col("x.bucket")).cast("int") - 1)
     across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
                     & _could_link("x", "y", percent)
-                    & ~F.arrays_overlap(F.slice("x.bands", F.lit(1), F.col("x.band")), F.col("y.bands")))
+                    & ~F.arrays_overlap(earlier, F.col("y.bands")))
     rest = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "cross-pairs")
     links = _confirmed(rest, docs, width, percent).unionByName(
