@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Every text's set of word shingles gets 252 minima.  Six minima at a time form a band; texts
-that share a band are candidates.  The two lowest bits of each of 256 minima are packed into
-eight 64-bit words: bit counts of two packed signatures, corrected for chance agreement,
+Every text's set of word shingles gets 512 minima.  Six minima at a time form one of 42 bands;
+texts that share a band are candidates.  The two lowest bits of all minima are packed into
+sixteen 64-bit words: bit counts of two packed signatures, corrected for chance agreement,
 estimate the similarity, and only pairs that could reach the threshold (4.5 standard errors
 below it or better) are confirmed on their full sets.
 
@@ -30,7 +30,7 @@ from crawlmap.llm.text_arrays import mix, shingle_sets
 from crawlmap.session import ship_library
 
 SHINGLE_WORDS = 5
-MINIMA, BAND_MINIMA, BANDS = 256, 6, 42
+MINIMA, BAND_MINIMA, BANDS = 512, 6, 42
 _random = np.random.default_rng(20260701)
 _FACTORS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None] | np.uint32(1)
 _MASKS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None]
@@ -64,7 +64,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             if len(shingles):
                 low[row] = _minima(shingles)
                 digests[row] = len(shingles), shingles.sum(), mix(shingles).sum()
-        signature = ((low.reshape(-1, 8, 32) & np.uint32(3)).astype(np.uint64) << shifts).sum(axis=2, dtype=np.uint64)
+        signature = ((low.reshape(-1, MINIMA // 32, 32) & np.uint32(3)).astype(np.uint64) << shifts).sum(axis=2, dtype=np.uint64)
         bands = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(low), axis=0)
         for k in range(BAND_MINIMA):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + low[:, k:BANDS * BAND_MINIMA:BAND_MINIMA].astype(np.uint64))
@@ -82,7 +82,7 @@ def sketches(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity estimated from two packed signatures, corrected for chance agreement (1 in 4)."""
     differing = F.lit(0)
-    for k in range(8):
+    for k in range(MINIMA // 32):
         bits = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
         differing += F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     return (F.lit(1.0) - differing / MINIMA - 0.25) / 0.75
