@@ -64,6 +64,8 @@ def _grams(text: np.ndarray) -> np.ndarray:
 def edit_region(item: np.ndarray, text: np.ndarray, slack: int) -> tuple[int, int]:
     """(fewest edits, end in text) of ``item`` anywhere in ``text``, on diagonals 0 to len(text) - len(item) + slack."""
     width = len(text) - len(item) + 1 + 2 * slack
+    if width <= slack:
+        return slack + 1, len(text)  # too short for so few edits
     padded = np.concatenate([np.full(slack, 0xFFFFFFFF, np.uint32), text, np.full(slack + 1, 0xFFFFFFFF, np.uint32)])
     steps = np.arange(width)
     row = np.zeros(width, np.int64)

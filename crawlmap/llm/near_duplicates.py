@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
         parts.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")))
     final = connected_components(links).withColumnRenamed("node", "first_id")
 
-    component = F.coalesce("component", "first_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return members.join(final, "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

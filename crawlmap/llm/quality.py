@@ -155,7 +155,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     chosen = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS))
     pooled = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", "text")
+        F.col("doc_id").cast("bigint"), F.col("quality").cast("int"), "text")
 
     def pool(batches):
         for batch in batches:

@@ -64,7 +64,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def _run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range."""
     size = 1 << max(20, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -86,7 +87,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, lower: bool =
     edges = np.flatnonzero(change)
     keep = kind[edges[:-1]] > 0
     starts, ends = edges[:-1][keep], edges[1:][keep]
-    hashes = _run_hashes(data, starts, ends, _BYTE_VALUE_LOWER if lower else _BYTE_VALUE)
+    hashes = hash_ranges(data, starts, ends, _BYTE_VALUE_LOWER if lower else _BYTE_VALUE)
     return hashes, np.searchsorted(offsets, starts, side="right") - 1
 
 
