@@ -458,3 +458,32 @@ def cadence_quantiles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     from crawlmap.plans.monitoring import cadence_quantiles as quantiles
     b = build(spark, tables_dir, as_of)
     return quantiles(b.cadence, b.public)
+
+
+# ---- service reports -----------------------------------------------------
+def stale_site_report(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    from crawlmap.plans import service_reports
+    return service_reports.stale_site_report(stale_sites(spark, tables_dir, now), invalidation_log(spark, tables_dir), now)
+
+
+def refresh_lag(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    from crawlmap.plans import service_reports
+    t = tables(spark, tables_dir)
+    return service_reports.refresh_lag(cfg.site_gate(t.sites), invalidation_log(spark, tables_dir), t.published_files, now)
+
+
+def omission_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crawlmap.plans import service_reports
+    return service_reports.omission_reasons(build(spark, tables_dir))
+
+
+def frequency_backtest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from crawlmap.plans import service_reports
+    t = tables(spark, tables_dir)
+    return service_reports.frequency_backtest(t.posts, t.post_types, as_of)
+
+
+def sitemap_index_entries(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                          shard_size: int = 50_000) -> DataFrame:
+    from crawlmap.plans import service_reports
+    return service_reports.sitemap_index_entries(ordered_entries(spark, tables_dir, as_of), tables(spark, tables_dir).sites, shard_size)
