@@ -26,7 +26,7 @@ from crawlmap.llm.text_arrays import hash_ranges, text_slices
 from crawlmap.session import ship_library
 
 LENGTH, ANCHOR = 100, 24
-SHARD_BYTES, BATCH_BYTES = 1 << 18, 1 << 21
+SHARD_BYTES, BATCH_BYTES = 1 << 20, 1 << 21
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def _segment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def transform(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of some strings (symbols from 1; 0 ends each) and the place of every suffix."""
+    """Burrows-Wheeler transform of some strings (symbols 1 to 255; 0 ends each) and the place of every suffix."""
     text = np.concatenate([np.append(s, 0) for s in strings]).astype(np.int64)
     ends = np.flatnonzero(text == 0)
     rank, step = text.copy(), 1
@@ -76,21 +76,20 @@ def transform(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         _, rank = np.unique(rank * (len(text) + 300) + following, return_inverse=True)
         step *= 2
     order = np.argsort(rank, kind="stable")
-    before = text[order - 1]
-    return before, order
+    return text[order - 1].astype(np.uint8), order
 
 
 def merge(a: np.ndarray, b: np.ndarray, rounds: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Interleaving of two transforms (False: next of a) and the starts of blocks that agree in ``rounds`` symbols."""
     from_b = np.append(np.zeros(len(a), bool), np.ones(len(b), bool))
-    block = np.zeros(len(from_b), np.int64)
+    block = np.zeros(len(from_b), np.int32)
     for _ in range(rounds):
-        symbols = np.empty(len(from_b), np.uint16)
+        symbols = np.empty(len(from_b), np.uint8)
         symbols[~from_b], symbols[from_b] = a, b
         order = np.argsort(symbols, kind="stable")
         moved, symbol = block[order], symbols[order]
         starts = np.append(True, (moved[1:] != moved[:-1]) | (symbol[1:] != symbol[:-1]))
-        from_b, fresh = from_b[order], np.cumsum(starts) - 1
+        from_b, fresh = from_b[order], np.cumsum(starts, dtype=np.int32) - 1
         if fresh[-1] == len(fresh) - 1:
             return from_b, starts
         block = fresh
@@ -101,7 +100,7 @@ def repeated_strings(parts: list[bytes]) -> np.ndarray:
     """For the bytes of ``parts`` joined: does a string of LENGTH bytes start here that also starts earlier?"""
     shards, held, size = [], [], 0
     for part in parts:
-        held.append(np.frombuffer(part, np.uint8).astype(np.int64) + 1)
+        held.append(np.frombuffer(part, np.uint8) + np.uint8(1))  # UTF-8 has no byte 255
         size += len(part)
         if size >= SHARD_BYTES:
             shards.append(held)
@@ -114,9 +113,11 @@ def repeated_strings(parts: list[bytes]) -> np.ndarray:
         shift += len(bwt)
         if merged is None:
             merged, places = bwt, order
-            bwt, order = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if len(shards) > 1:
+                continue
+            bwt, order = np.zeros(0, np.uint8), np.zeros(0, np.int64)
         from_b, starts = merge(merged, bwt)
-        both, where = np.empty(len(from_b), np.int64), np.empty(len(from_b), np.int64)
+        both, where = np.empty(len(from_b), np.uint8), np.empty(len(from_b), np.int64)
         both[~from_b], both[from_b] = merged, bwt
         where[~from_b], where[from_b] = places, order
         merged, places = both, where
