@@ -5,10 +5,11 @@ A byte goes when a string of ``LENGTH`` bytes that covers it also starts earlier
 Equal strings of that length contain the same *anchor*: the piece of ``ANCHOR`` bytes with the
 least hash.  So each text is cut into segments, one per anchor, that together hold all its
 strings.  Segments whose anchor is unique repeat nothing.  Segments with equal bytes are one
-string of the comparison: all but the earliest are removed.  What remains, different segments
-around one anchor, is compared in full: shards of segments are suffix-sorted into
-Burrows-Wheeler transforms, which are merged by refining their interleaving one character at a
-time.  After ``LENGTH`` rounds the blocks of the interleaving are the repeated strings; no suffix
+string of the comparison: all but the earliest are removed.  Different segments around one anchor
+can only share a string if they also agree in the CONTEXT bytes before the anchor or in those after
+it.  Those that do are compared in full: shards of segments are suffix-sorted into
+Burrows-Wheeler transforms, which are merged by refining their interleaving STEP characters at a
+time.  After ``LENGTH`` characters the blocks of the interleaving are the repeated strings; no suffix
 is sorted again.
 """
 
@@ -22,110 +23,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlmap.llm.storage import read_corpus, staged
-from crawlmap.llm.text_arrays import hash_ranges, text_slices
+from crawlmap.llm.text_arrays import inverse_powers, mix, prefix_sums, range_hashes, text_slices
 from crawlmap.session import ship_library
 
 LENGTH, ANCHOR = 100, 24
-SHARD_BYTES, BATCH_BYTES = 1 << 20, 1 << 21
-
-
-def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first string, last string, anchor) of every segment of one text, as byte places."""
-    strings = len(data) - LENGTH + 1
-    if strings < 1:
-        return (np.zeros(0, np.int64),) * 3
-    places = np.arange(len(data) - ANCHOR + 1, dtype=np.uint64)
-    hashes = hash_ranges(data, places.astype(np.int64), places.astype(np.int64) + ANCHOR)
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | places
+#: A string has at least this many bytes before its anchor or at least as many after it.
+CONTEXT = (LENGTH - ANCHOR) // 2
+#: Symbols by which a merge refines its interleaving at once; it divides LENGTH.
+STEP = 5
+SHARD_BYTES, BATCH_BYTES = 1 << 15, 1 << 16
+_SEGMENT = "doc_id bigint, anchor bigint, bytes_hash bigint, before int, after int, start bigint, end bigint"
+
+
+def segments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first string, last string, anchor) of every segment of some texts, as byte places."""
+    none = (np.zeros(0, np.int64),) * 3
+    if len(data) < LENGTH:
+        return none
+    places = np.arange(len(data) - ANCHOR + 1)
+    least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse_powers(len(places)))
+    least &= np.uint64(0xFFFFFFFF00000000)
+    least |= places.view(np.uint64)
     window, have = LENGTH - ANCHOR + 1, 1
     while 2 * have <= window:
         least = np.minimum(least[:-have], least[have:])
         have *= 2
-    least = np.minimum(least[:strings], least[window - have:window - have + strings])
-    anchors = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    least = np.minimum(least[:len(data) - LENGTH + 1], least[window - have:])
+    inside = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets))[:len(least)] >= places[:len(least)] + LENGTH)
+    if not len(inside):
+        return none
+    anchors = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-    return first, np.append(first[1:], strings) - 1, anchors[first]
+    return inside[first], inside[np.append(first[1:], len(inside)) - 1], anchors[first]
 
 
 def _segment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "anchor", "bytes_hash", "before", "after", "start", "end"]
     for batch in batches:
         for row0, data, offsets in text_slices(batch.column(1)):
-            rows, parts = [], []
-            for row, (low, high) in enumerate(zip(offsets[:-1], offsets[1:])):
-                text = data[low:high]
-                first, last, anchor = segments(text)
-                if len(first):
-                    rows.append(np.full(len(first), row0 + row))
-                    parts.append((hash_ranges(text, anchor, anchor + ANCHOR).view(np.int64),
-                                  hash_ranges(text, first, last + LENGTH).view(np.int64), first, last + LENGTH))
-            if rows:
-                ids = batch.column(0).take(pa.array(np.concatenate(rows)))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "anchor", "bytes_hash", "start", "end"])
+            sums = prefix_sums(data)
+            first, last, anchor = segments(data, offsets, sums)
+            end = last + LENGTH
+            row = np.searchsorted(offsets, first, side="right") - 1
+            low, high = anchor - CONTEXT, anchor + ANCHOR + CONTEXT
+            before = range_hashes(sums, np.maximum(low, first), anchor + ANCHOR).astype(np.uint32).view(np.int32)
+            after = range_hashes(sums, anchor, np.minimum(high, end)).astype(np.uint32).view(np.int32)
+            columns = [range_hashes(sums, anchor, anchor + ANCHOR).view(np.int64), range_hashes(sums, first, end).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(row0 + row)), *map(pa.array, columns), pa.array(before, mask=low < first),
+                pa.array(after, mask=high > end), pa.array(first - offsets[row]), pa.array(end - offsets[row])], names)
 
 
 def transform(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of some strings (symbols 1 to 255; 0 ends each) and the place of every suffix."""
-    text = np.concatenate([np.append(s, 0) for s in strings]).astype(np.int64)
+    """Burrows-Wheeler transform of some strings (symbols 1 to 255; 0 ends each) and the place of every suffix.
+
+    Each entry packs the STEP symbols before its suffix, so that a merge can go back as many at once.
+    """
+    text = np.concatenate([np.append(s, 0) for s in strings]).astype(np.uint64)
     ends = np.flatnonzero(text == 0)
-    rank, step = text.copy(), 1
-    stop = ends[np.searchsorted(ends, np.arange(len(text)))]
+    places = np.arange(len(text))
+    left = ends[np.searchsorted(ends, places)] - places
+    rank, step = text, 1
     while step < LENGTH:
-        ahead = np.arange(len(text)) + step
-        following = np.where(ahead <= stop, rank[np.minimum(ahead, len(text) - 1)] + 1, 0)
-        _, rank = np.unique(rank * (len(text) + 300) + following, return_inverse=True)
+        following = rank[np.minimum(places + step, len(text) - 1)]
+        if step < 8:
+            rank = (rank << np.uint64(8 * step)) | np.where(left >= step, following, np.uint64(0))
+        else:
+            rank = rank * np.uint64(len(text) + 1) + np.where(left >= step, following + np.uint64(1), np.uint64(0))
         step *= 2
+        if step >= 8:
+            rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
     order = np.argsort(rank, kind="stable")
-    return text[order - 1].astype(np.uint8), order
+    before = np.zeros(len(text), np.uint64)
+    for back in range(STEP, 0, -1):
+        before = (before << np.uint64(8)) | np.roll(text, back)
+    return before[order], order
 
 
-def merge(a: np.ndarray, b: np.ndarray, rounds: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaving of two transforms (False: next of a) and the starts of blocks that agree in ``rounds`` symbols."""
+def merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Interleaving of two transforms (False: next of a) and the starts of its blocks that agree in LENGTH symbols."""
+    known, codes = np.unique(np.append(a, b), return_inverse=True)
+    codes = codes.astype(np.uint16 if len(known) <= 1 << 16 else np.uint32)
     from_b = np.append(np.zeros(len(a), bool), np.ones(len(b), bool))
     block = np.zeros(len(from_b), np.int32)
-    for _ in range(rounds):
-        symbols = np.empty(len(from_b), np.uint8)
-        symbols[~from_b], symbols[from_b] = a, b
+    for _ in range(LENGTH // STEP):
+        symbols = np.empty(len(from_b), codes.dtype)
+        symbols[~from_b], symbols[from_b] = codes[:len(a)], codes[len(a):]
         order = np.argsort(symbols, kind="stable")
         moved, symbol = block[order], symbols[order]
         starts = np.append(True, (moved[1:] != moved[:-1]) | (symbol[1:] != symbol[:-1]))
-        from_b, fresh = from_b[order], np.cumsum(starts, dtype=np.int32) - 1
-        if fresh[-1] == len(fresh) - 1:
-            return from_b, starts
-        block = fresh
-    return from_b, np.append(True, block[1:] != block[:-1])
+        from_b, block = from_b[order], np.cumsum(starts, dtype=np.int32)
+        if block[-1] == len(block):
+            break
+    return from_b, starts
 
 
 def repeated_strings(parts: list[bytes]) -> np.ndarray:
     """For the bytes of ``parts`` joined: does a string of LENGTH bytes start here that also starts earlier?"""
-    shards, held, size = [], [], 0
-    for part in parts:
-        held.append(np.frombuffer(part, np.uint8) + np.uint8(1))  # UTF-8 has no byte 255
-        size += len(part)
-        if size >= SHARD_BYTES:
-            shards.append(held)
-            held, size = [], 0
-    shards += [held] if held else []
-    merged, places, starts, shift = None, None, None, 0
-    for shard in shards:
-        bwt, order = transform(shard)
-        order = order + shift
+    lengths = np.array([len(p) for p in parts])
+    shard = np.cumsum(lengths) * max(2, round(lengths.sum() / SHARD_BYTES)) // (lengths.sum() + 1)
+    shards, shift = [], 0
+    for of_shard in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(shard)) + 1):
+        bwt, places = transform([np.frombuffer(parts[k], np.uint8) + np.uint8(1) for k in of_shard])  # UTF-8 has no byte 255
+        shards.append((bwt, places + shift))
         shift += len(bwt)
-        if merged is None:
-            merged, places = bwt, order
-            if len(shards) > 1:
-                continue
-            bwt, order = np.zeros(0, np.uint8), np.zeros(0, np.int64)
-        from_b, starts = merge(merged, bwt)
-        both, where = np.empty(len(from_b), np.uint8), np.empty(len(from_b), np.int64)
-        both[~from_b], both[from_b] = merged, bwt
-        where[~from_b], where[from_b] = places, order
-        merged, places = both, where
+    if len(shards) == 1:
+        shards.append((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    while len(shards) > 1:
+        merged = shards[len(shards) // 2 * 2:]
+        for one, other in zip(shards[::2], shards[1::2]):
+            from_b, starts = merge(one[0], other[0])
+            both = np.empty(len(from_b), np.uint64), np.empty(len(from_b), np.int64)
+            for column, x, y in zip(both, one, other):
+                column[~from_b], column[from_b] = x, y
+            merged.append(both)
+        shards = merged
+    places = shards[0][1]
     block = np.cumsum(starts) - 1
     earliest = np.minimum.reduceat(places, np.flatnonzero(starts))
     again = np.zeros(shift, bool)
     again[places] = places != earliest[block]
-    lengths = np.array([len(p) for p in parts])
     left = np.concatenate([np.arange(n, -1, -1) for n in lengths])
     return (again & (left >= LENGTH))[left > 0]
 
@@ -191,18 +208,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     ship_library()
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     cut = staged(texts.where("doc_id IS NOT NULL").mapInArrow(
-        _segment_batches, "doc_id bigint, anchor bigint, bytes_hash bigint, start bigint, end bigint"), "segments")
+        _segment_batches, _SEGMENT), "segments")
     common = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     repeated = staged(cut.join(common, "anchor"), "repeated-anchors")
-    firsts = staged(repeated.groupBy("anchor", "bytes_hash").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "first-segments")
+    firsts = staged(repeated.groupBy("anchor", "bytes_hash").agg(
+        F.min(F.struct("doc_id", "start", "end", "before", "after")).alias("first")), "first-segments")
     copies = repeated.join(firsts, ["anchor", "bytes_hash"]).where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).select("doc_id", "start", "end")
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = firsts.join(varied, "anchor").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+    around = firsts.select("anchor", "first", F.explode(F.array("first.before", "first.after")).alias("context")).where("context IS NOT NULL")
+    varied = around.groupBy("anchor", "context").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "context")
+    wanted = around.join(varied, ["anchor", "context"]).select("anchor", "first").distinct().groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), F.col("first.end").alias("end"))).alias("segments"))
     parts = texts.join(wanted, "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("text"), "segments").mapInArrow(
         _cut_out, "anchor bigint, doc_id bigint, start bigint, part binary")
-    compared = parts.distinct().repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: comparing costs more than its bytes suggest
+    compared = parts.distinct().repartition(tasks, "anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
         _compare, "doc_id bigint, start bigint, end bigint")
     spans = staged(copies.unionByName(compared).distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")

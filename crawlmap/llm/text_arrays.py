@@ -46,6 +46,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["known"]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """The factors that make hashes of ranges starting at 0 to n - 1 independent of their place."""
+    return _powers(1 << max(20, n.bit_length()))[1][:n]
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) for runs of rows; null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -64,13 +69,22 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
-    """A 64-bit hash of the bytes of each range."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    up, down = _powers(size)
+def prefix_sums(data: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """Running sums from which ``range_hashes`` takes the hash of any range of ``data``."""
+    up, _ = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range."""
+    return mix((sums[ends] - sums[starts]) * inverse_powers(len(sums))[starts])
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """``range_hashes`` of data whose sums are needed once."""
+    return range_hashes(prefix_sums(data, values), starts, ends)
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, lower: bool = False):
