@@ -487,3 +487,12 @@ def sitemap_index_entries(spark: SparkSession, tables_dir: str, as_of: str = DEF
                           shard_size: int = 50_000) -> DataFrame:
     from crawlmap.plans import service_reports
     return service_reports.sitemap_index_entries(ordered_entries(spark, tables_dir, as_of), tables(spark, tables_dir).sites, shard_size)
+
+
+def recrawl_list(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, now: str = DEFAULT_NOW) -> DataFrame:
+    """Sitemap URLs that edits have touched since each site's last publication."""
+    from crawlmap.plans import service_reports
+    from crawlmap.plans.publish import manifest_upsert as upsert
+    b = build(spark, tables_dir, as_of)
+    current = upsert(b.t.published_files.where(F.col("published_at") <= F.lit(now).cast("timestamp")))
+    return service_reports.recrawl_list(b, relevant_saves(spark, tables_dir), current, now)

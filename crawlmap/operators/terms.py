@@ -17,7 +17,8 @@ from crawlmap.functions.text import day
 TAXONOMIES = ("category", "post_tag")
 
 
-def _links(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame) -> DataFrame:
+def linked_terms(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame) -> DataFrame:
+    """``posts`` (site_id, post_id, ...) with each category and tag they are directly linked to."""
     taxa = (term_taxonomy.where(F.col("taxonomy").isin(*TAXONOMIES))
             .select("site_id", "term_taxonomy_id", "taxonomy", "term_id"))
     rel = term_relationships.select("site_id", F.col("object_id").alias("post_id"), "term_taxonomy_id")
@@ -37,7 +38,7 @@ def term_membership(posts: DataFrame, term_relationships: DataFrame, term_taxono
     cols = ["site_id", F.col("id").alias("post_id")]
     if with_dates:
         cols += ["post_date", "post_modified"]
-    linked = _links(public_posts(posts).select(*cols), term_relationships, term_taxonomy)
+    linked = linked_terms(public_posts(posts).select(*cols), term_relationships, term_taxonomy)
     out = ["site_id", "taxonomy", "term_id", "post_id"] + (["post_date", "post_modified"] if with_dates else [])
     return linked.select(*out).dropDuplicates(["site_id", "taxonomy", "term_id", "post_id"])
 
@@ -70,7 +71,7 @@ def active_terms(posts: DataFrame, term_relationships: DataFrame, term_taxonomy:
     """
     published = (posts.where((F.col("post_type") == "post") & (F.col("post_status") == "publish"))
                  .select("site_id", F.col("id").alias("post_id")))
-    used = _links(published, term_relationships, term_taxonomy) \
+    used = linked_terms(published, term_relationships, term_taxonomy) \
         .select("site_id", "taxonomy", "term_id").distinct()
     tags = used.where(F.col("taxonomy") == "post_tag")
     cats = (used.where(F.col("taxonomy") == "category")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmap.operators import eligibility, revisions
+from crawlmap.functions.text import day
+from crawlmap.operators import eligibility, revisions, terms
 from crawlmap.operators.sequence import prefix_scan
 from crawlmap.plans.entries import SitemapBuild
 from crawlmap.plans.render import SHARD_SIZE, sitemap_shards
@@ -109,3 +110,39 @@ def sitemap_index_entries(ordered: DataFrame, sites: DataFrame, shard_size: int
     loc = F.concat(F.regexp_replace("home", "/+$", ""), F.lit("/sitemap-"), F.col("shard_no"), F.lit(".xml"))
     return indexed.join(latest, ["site_id", "shard_no"]).join(sites.select("site_id", "home"), "site_id").select(
         "site_id", "shard_no", loc.alias("loc"), "lastmod")
+
+
+def recrawl_list(build: SitemapBuild, saves: DataFrame, current: DataFrame, now: str) -> DataFrame:
+    """Sitemap entries that saves have touched since their site's current publication.
+
+    A save touches its item's own entry and, for a post, every page of the listings that show it.
+    Saves are counted per item and then per listing before they meet the entries.
+    """
+    since = current.select("site_id", "published_at")
+    edits = (saves.where(F.col("ts") <= F.lit(now).cast("timestamp")).join(since, "site_id", "left")
+             .where("published_at IS NULL OR ts > published_at")
+             .groupBy("site_id", F.col("post_id").alias("id")).agg(F.count("*").alias("saves"), F.max("ts").alias("last_save")))
+    items = (build.posts.select("site_id", "id", "post_type", "post_author", day(F.col("post_date")).alias("published_on"))
+             .join(edits, ["site_id", "id"]).join(build.frame.select("site_id", "front_page_id", "blog_page_id"), "site_id"))
+
+    is_post = F.col("post_type") == "post"
+    own = F.when(is_post, "posts").when(F.col("post_type") == "page", "pages").otherwise("custom_types")
+    touched = [(F.lit(True), own, F.col("id")), (F.col("id") == F.col("front_page_id"), F.lit("home"), F.lit("home")),
+               (is_post | (F.col("id") == F.col("blog_page_id")), F.lit("blog"), F.lit("blog")),
+               (is_post, F.lit("authors"), F.col("post_author"))]
+    touched += [(is_post & F.col("published_on").isNotNull(), F.lit(f"{unit}s"),
+                 F.date_format(F.date_trunc(unit, "published_on"), "yyyy-MM-dd")) for unit in ("year", "month", "day")]
+    keys = F.array(*(F.when(holds, F.struct(section.alias("section"), key.cast("string").alias("item_key")))
+                     for holds, section, key in touched))
+    direct = items.select("site_id", "saves", "last_save", F.explode(keys).alias("k")).where("k IS NOT NULL").select(
+        "site_id", "k.section", "k.item_key", "saves", "last_save")
+    posts = items.where(is_post).select("site_id", F.col("id").alias("post_id"), "saves", "last_save")
+    in_terms = (terms.linked_terms(posts, build.t.term_relationships, build.t.term_taxonomy)
+                .dropDuplicates(["site_id", "taxonomy", "term_id", "post_id"])
+                .select("site_id", F.when(F.col("taxonomy") == "category", "categories").otherwise("tags").alias("section"),
+                        F.col("term_id").cast("string").alias("item_key"), "saves", "last_save"))
+    changed = direct.unionByName(in_terms).groupBy("site_id", "section", "item_key").agg(
+        F.sum("saves").alias("saves"), F.max("last_save").alias("last_save"))
+    entries = build.sitemap_entries().where("section <> 'extras'").select("site_id", "section", "item_key", "page_no", "loc")
+    return entries.join(changed, ["site_id", "section", "item_key"]).select(
+        "site_id", "section", "item_key", "page_no", "loc", "saves", "last_save")

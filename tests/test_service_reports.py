@@ -70,3 +70,40 @@ def test_backtest_counts_every_old_public_item(spark, tables_dir):
         jobs.content_scan(spark, tables_dir).where("to_date(post_date) <= date_sub(date'2026-07-01', 91)").select("site_id", "id"), ["site_id", "id"])
     assert sum(r["items"] for r in rows) == old.count()
     assert all(r.changed_items <= r.changes and r.changed_items <= r["items"] for r in rows)
+
+
+def test_recrawl_list_matches_a_walk_over_saves(spark, tables_dir):
+    now = spark.sql(f"SELECT timestamp'{jobs.DEFAULT_NOW}'").first()[0]
+    t = jobs.tables(spark, tables_dir)
+    published = {}
+    for row in t.published_files.collect():
+        if row.succeeded and row.published_at <= now:
+            published[row.site_id] = max(row.published_at, published.get(row.site_id, row.published_at))
+    posts = {(r.site_id, r.id): r for r in t.posts.where("post_type <> 'revision'").collect()}
+    roles = {r.site_id: r for r in jobs.front_page_roles(spark, tables_dir).collect()}
+    names = {"category": "categories", "post_tag": "tags"}
+    taxa = {(r.site_id, r.term_taxonomy_id): (names[r.taxonomy], str(r.term_id)) for r in t.term_taxonomy.collect() if r.taxonomy in names}
+    listed_in = {}
+    for row in t.term_relationships.collect():
+        if (row.site_id, row.term_taxonomy_id) in taxa:
+            listed_in.setdefault((row.site_id, row.object_id), set()).add(taxa[row.site_id, row.term_taxonomy_id])
+    touched = {}
+    for save in {r.event_id: r for r in jobs.relevant_saves(spark, tables_dir).collect()}.values():
+        item = posts.get((save.site_id, save.post_id))
+        if item is None or save.ts > now or save.site_id in published and save.ts <= published[save.site_id]:
+            continue
+        keys = {({"post": "posts", "page": "pages"}.get(item.post_type, "custom_types"), str(item.id))}
+        keys |= {(name, name) for name, page in (("home", roles[item.site_id].front_page_id), ("blog", roles[item.site_id].blog_page_id))
+                 if page == item.id}
+        if item.post_type == "post":
+            keys |= {("blog", "blog"), ("authors", str(item.post_author))} | listed_in.get((item.site_id, item.id), set())
+            if item.post_date:
+                keys |= {("years", f"{item.post_date:%Y}-01-01"), ("months", f"{item.post_date:%Y-%m}-01"), ("days", f"{item.post_date:%Y-%m-%d}")}
+        for key in keys:
+            touched.setdefault((item.site_id, *key), []).append(save.ts)
+    want = Counter()
+    for e in jobs.sitemap_entries(spark, tables_dir).where("section <> 'extras'").collect():
+        times = touched.get((e.site_id, e.section, e.item_key))
+        if times:
+            want[e.site_id, e.section, e.item_key, e.page_no, e.loc, len(times), max(times)] += 1
+    assert want and Counter(tuple(r) for r in jobs.recrawl_list(spark, tables_dir).collect()) == want
