@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlmap.llm.storage import read_corpus, staged
+from crawlmap.llm.storage import drop_staged, read_corpus, staged
 from crawlmap.llm.text_arrays import inverse_powers, mix, prefix_sums, range_hashes, text_slices
 from crawlmap.session import ship_library
 
@@ -211,6 +211,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         _segment_batches, _SEGMENT), "segments")
     common = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     repeated = staged(cut.join(common, "anchor"), "repeated-anchors")
+    drop_staged(cut)
     firsts = staged(repeated.groupBy("anchor", "bytes_hash").agg(
         F.min(F.struct("doc_id", "start", "end", "before", "after")).alias("first")), "first-segments")
     copies = repeated.join(firsts, ["anchor", "bytes_hash"]).where(
@@ -226,6 +227,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         _compare, "doc_id bigint, start bigint, end bigint")
     spans = staged(copies.unionByName(compared).distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    drop_staged(repeated, firsts)
     return texts.join(spans, "doc_id", "left").select("doc_id", F.encode("text", "UTF-8").alias("text"), "spans").mapInArrow(
         _removed, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
