@@ -1,9 +1,9 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every text's set of word shingles gets 512 minima.  Six minima at a time form one of 42 bands;
-texts that share a band are candidates.  The two lowest bits of all minima are packed into
+texts that share a band are candidates.  Two bits of a hash of every minimum are packed into
 sixteen 64-bit words: bit counts of two packed signatures, corrected for chance agreement,
-estimate the similarity, and only pairs that could reach the threshold (4.5 standard errors
+estimate the similarity, and only pairs that could reach the threshold (5 standard errors
 below it or better) are confirmed on their full sets.
 
 Large groups of copies stay cheap.  Texts with equal sets are one class from the start.  In
@@ -64,7 +64,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             if len(shingles):
                 low[row] = _minima(shingles)
                 digests[row] = len(shingles), shingles.sum(), mix(shingles).sum()
-        signature = ((low.reshape(-1, MINIMA // 32, 32) & np.uint32(3)).astype(np.uint64) << shifts).sum(axis=2, dtype=np.uint64)
+        # The low bits of a minimum follow from those of its shingle alone, so in small sets they would agree all at once.
+        bits = mix(low.astype(np.uint64)) & np.uint64(3)
+        signature = (bits.reshape(-1, MINIMA // 32, 32) << shifts).sum(axis=2, dtype=np.uint64)
         bands = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(low), axis=0)
         for k in range(BAND_MINIMA):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + low[:, k:BANDS * BAND_MINIMA:BAND_MINIMA].astype(np.uint64))
@@ -91,7 +93,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 def _could_link(a: str, b: str, percent: int) -> Column:
     """False only where two sketched sets can't be as similar as ``percent``."""
     agreeing = 0.25 + 0.75 * percent / 100
-    margin = 4.5 * math.sqrt(agreeing * (1 - agreeing) / MINIMA) / 0.75
+    margin = 5 * math.sqrt(agreeing * (1 - agreeing) / MINIMA) / 0.75
     sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
     return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             & (estimated_similarity(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= percent / 100 - margin))

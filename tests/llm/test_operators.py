@@ -67,6 +67,15 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    rows = []
+    for i in range(400):  # 4 of 5 shingles shared, then 6 of 7
+        words = [f"w{i}x{k}" for k in range(9 if i % 2 else 11)]
+        rows += [(2 * i, " ".join(words[:-1])), (2 * i + 1, " ".join(words))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), percent=80)
+    assert [r.doc_id for r in found.where("component_id <> doc_id - doc_id % 2").collect()] == []
+
+
 def test_benchmark_leaks_survive_small_edits(spark, docs, nothing):
     rng = random.Random(9)
     item = prose(rng, 40)
