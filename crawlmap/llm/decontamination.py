@@ -13,6 +13,8 @@ changed case, punctuation or line breaks don't hide a leak.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +33,24 @@ TABLE_BITS = 22
 #: Characters of benchmark text that are sent to the executors at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 8_000_000
 
-#: What each of the first code points becomes: lower-cased letter or digit, else a space.
-_FOLDED = np.array([ord(chr(c).lower()) if chr(c).isalnum() and len(chr(c).lower()) == 1 else 32 for c in range(0x250)], np.uint32)
+
+def _fold(sign: str) -> str:
+    """Lower-cased letter, digit or mark on a letter, else a space; always one character."""
+    if not (sign.isalnum() or category(sign)[0] == "M"):
+        return " "
+    folded = sign.casefold()  # also makes both Greek forms of a small sigma one
+    return folded if len(folded) == 1 else sign.lower()[0]
+
+
+@cache
+def _fold_table() -> np.ndarray:
+    """What each code point becomes; made once per process."""
+    return np.fromiter((ord(_fold(chr(code))) for code in range(0x110000)), np.uint32, 0x110000)
 
 
 def _folded(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Folded characters and the place of each in ``codes``; ``starts`` are the first characters of texts."""
-    plain = codes.copy()
-    low = codes < 0x250
-    plain[low] = _FOLDED[codes[low]]
+    plain = _fold_table()[codes]
     space = plain == 32
     keep = np.ones(len(plain), bool)
     keep[1:] = ~(space[1:] & space[:-1])

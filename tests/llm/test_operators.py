@@ -91,6 +91,15 @@ def test_benchmark_leaks_survive_small_edits(spark, docs, nothing):
     assert decontamination.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_benchmark_leaks_in_any_script_and_typography(spark):
+    items = [(1, "the cat - the tree 'n' river"), (2, "река течёт под старым мостом"), (3, "ο λόγος της πόλης είναι μεγάλος")]
+    texts = [(1, "So: the cat \u2014 the tree \u2019n\u2019 river\u2026 and on"), (2, "Вот: РЕКА ТЕЧЁТ ПОД СТАРЫМ МОСТОМ!"),
+             (3, "Ο ΛΌΓΟΣ ΤΗΣ ΠΌΛΗΣ ΕΊΝΑΙ ΜΕΓΆΛΟΣ")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id int, text string"),
+                                            spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+
+
 #: Plain forms of the fixed formats; the library's patterns must match the same spans.
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
