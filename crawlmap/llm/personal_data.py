@@ -3,8 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual formats are
 always found.  High-recall generators then propose further, overlapping candidates: addresses
 written with "(at)" or in other scripts, and any digits grouped like a number.  Boosted trees
-score them by format and context, having learned from all candidates of the corpus which look
-like confirmed personal data.  Features take few values each, so the corpus is counted into a
+score them by format and context.  They learn from the confirmed personal data of the corpus, also
+as it would look in other forms (a phone number without its country code, an address with
+"(at)").  A candidate outside the fixed formats is a counter-example only if its form is none of
+these; the others may be personal or not and teach nothing, however many there are.  Features take few values each, so the corpus is counted into a
 table of feature combinations of fixed maximal size, and the trees are fitted to those counts.
 A threshold per generator, set where at least ``PRECISION`` of the candidates above it are
 confirmed, selects what is added.
@@ -14,6 +16,7 @@ Everything over the texts is DataFrame functions; only the counted table meets t
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,15 +37,22 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: Generators of further candidates: the kind a chosen span is reported as, and its pattern.
 GENERATORS = {
-    "address": r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[\p{L}0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\p{L}0-9-]++)*+",
-    "number": r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
+    "address": (r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++(?:\x20?[(\[]dot[)\]]\x20?[\p{L}0-9._%+-]++)*+\x20?(?:@|\(at\)|\[at\])\x20?"
+                r"[\p{L}0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[\p{L}0-9-]++)*+"),
+    "number": r"[+(]?[0-9](?:(?:[\x20./-]|\)[\x20/-]?|\x20?\((?=[0-9]{1,5}\))|\x20[/-]\x20)?[0-9]){6,}+",
     "digits": r"[0-9]{7,}+",
 }
 PRECISION = 0.95
 ROUNDS, RATE = 40, 0.3
-FEATURES = ["generator", "n_digits", "n_gaps", "n_dots", "lead", "before", "after", "context"]
+FEATURES = ["generator", "n_digits", "n_gaps", "n_dots", "lead", "before", "after", "context", "figure"]
 #: Words shortly before a span that tell what it is.
 CONTEXTS = ["mail|contact|write to", "phone|tel|call|fax|mobile", "card|visa|credit|account"]
+#: Digits grouped as a date, a span of years or thousands.
+FIGURE = (r"^(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9](?![0-9])|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}(?![0-9])"
+          r"|(?:19|20)[0-9]{2}\x20?[/-]\x20?(?:19|20)[0-9]{2}$|[0-9]{1,3}(?:\.[0-9]{3})+$)")
+COUNTRY_CODE = r"^\+(1|7|[0-9]{1,3}(?=[\x20().-])|[0-9]{2})"
+#: (n_gaps, n_dots, lead) of phone numbers without country code, as in 555-123-4567, 555.123.4567 or (030) 123-4567.
+NATIONAL = [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0), (0, 2, 0), (2, 0, 1), (3, 0, 1), (4, 0, 1)]
 
 
 def _found(text: str, pattern: str, guard: Column) -> Column:
@@ -103,11 +113,15 @@ def _features(span: Column, generator: int) -> list[Column]:
     context = F.lit(0)
     for no, words in enumerate(CONTEXTS, 1):
         context = F.when(span["before"].rlike(f"(?i)(?:{words})"), no).otherwise(context)
-    gaps = F.length(F.regexp_replace(body, r"[^\x20()/-]", ""))
-    return [F.lit(generator), F.least(F.length(digits), F.lit(20)), F.least(gaps, F.lit(4)),
-            F.least(F.length(F.regexp_replace(body, r"[^.]", "")), F.lit(4)),
+    if generator == 0:  # written-out signs count as the signs; only a domain that ends in letters has dots
+        domain = F.regexp_extract(F.regexp_replace(body, r"[(\[]dot[)\]]", "."), r"(?:@|\(at\)|\[at\])(.*\p{L}{2})$", 1)
+        gaps, dots = F.lit(0), F.length(F.regexp_replace(domain, r"[^.]", ""))
+    else:
+        gaps, dots = F.length(F.regexp_replace(body, r"[^\x20()/-]", "")), F.length(F.regexp_replace(body, r"[^.]", ""))
+    return [F.lit(generator), F.least(F.length(digits), F.lit(20)), F.least(gaps, F.lit(4)), F.least(dots, F.lit(4)),
             F.when(body.startswith("+"), 2).when(body.startswith("("), 1).otherwise(0),
-            _sign_class(F.right(span["before"], F.lit(1))), _sign_class(span["after"]), context]
+            _sign_class(F.right(span["before"], F.lit(1))), _sign_class(span["after"]), context,
+            F.lit(0) if generator == 0 else body.rlike(FIGURE).cast("int")]
 
 
 def _candidates(text: str) -> Column:
@@ -116,7 +130,8 @@ def _candidates(text: str) -> Column:
 
     def described(no: int):
         return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), *(
-            value.cast("int").alias(name) for name, value in zip(FEATURES, _features(s, no))))
+            value.cast("int").alias(name) for name, value in zip(FEATURES, _features(s, no))),
+            F.length(F.regexp_extract(s["body"], COUNTRY_CODE, 1)).alias("n_code"))
 
     return F.concat(*(F.transform(_found(text, pattern, guard), described(no))
                       for no, (pattern, guard) in enumerate(zip(GENERATORS.values(), guards))))
@@ -166,13 +181,40 @@ def _best_split(x: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int
     return choice
 
 
+def _examples(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature combinations with their numbers of examples and of personal ones, from counted (*FEATURES, n_code, total, personal)."""
+    good: Counter = Counter()
+    forms = set()
+    for *features, n_code, _, personal in rows:
+        generator, n_digits, _, _, _, before, after, context, _ = features
+        good[tuple(features)] += personal
+        if personal and generator == 1 and n_code:
+            for length in (n_digits - n_code, n_digits - n_code + 1):  # the second with a leading 0
+                for form in NATIONAL:
+                    good[(1, length, *form, before, after, context, 0)] += personal
+                    forms.add((1, length, *form, 0))
+                for digits in (1, 2):  # plain digits are a phone number only where a word says so
+                    good[(digits, length, 0, 0, 0, before, after, 2, 0)] += personal
+                    forms.add((digits, length, 0, 0, 0, 2))
+    bad: Counter = Counter()
+    for *features, _, total, personal in rows:
+        generator, n_digits, n_gaps, n_dots, lead, _, _, context, figure = features
+        plain = generator > 0 and not n_gaps and not n_dots and not lead
+        form = (generator, n_digits, n_gaps, n_dots, lead, context if plain else figure)
+        if form not in forms and not (generator == 0 and n_dots):
+            bad[tuple(features)] += total - personal
+    keys = sorted(key for key in good | bad if good[key] + bad[key])
+    personal = np.array([good[key] for key in keys], float)
+    return np.array(keys, np.int64).reshape(len(keys), len(FEATURES)), personal + np.array([bad[key] for key in keys], float), personal
+
+
 def fit_candidates(docs: DataFrame) -> CandidateModel:
-    """Fit boosted trees to the candidates of all texts; a candidate that overlaps a confirmed span counts as personal data."""
+    """Fit boosted trees to the candidates of all texts; those that overlap a confirmed span are personal data."""
+    columns = [*FEATURES, "n_code"]
     seen = _with_spans(docs.select("text")).select("_base", F.explode("_candidates").alias("c")).select(
-        *(F.col(f"c.{name}") for name in FEATURES), _overlaps(F.col("_base"), F.col("c")).alias("personal"))
-    rows = seen.groupBy(*FEATURES).agg(F.count("*"), F.sum(F.col("personal").cast("int"))).orderBy(*FEATURES).collect()
-    table = np.array([tuple(row) for row in rows], np.int64).reshape(len(rows), len(FEATURES) + 2)
-    x, total, personal = table[:, :-2], table[:, -2].astype(float), table[:, -1].astype(float)
+        *(F.col(f"c.{name}") for name in columns), _overlaps(F.col("_base"), F.col("c")).alias("personal"))
+    rows = seen.groupBy(*columns).agg(F.count("*"), F.sum(F.col("personal").cast("int"))).collect()
+    x, total, personal = _examples([tuple(row) for row in rows])
     score, trees = np.zeros(len(x)), []
     for _ in range(ROUNDS if len(x) else 0):
         chance = 1 / (1 + np.exp(-score))

@@ -136,6 +136,23 @@ def test_personal_data_matches_plain_patterns(spark, nothing):
     assert personal_data.redact(nothing).count() == 0
 
 
+def test_personal_data_in_other_forms(spark):
+    rng = random.Random(3)  # made-up addresses and numbers
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    texts = [f"{prose(rng, 5)} {rng.choice(['call ', ''])}+1 ({digits(3)}) 555-{digits(4)} or ann.{digits(2)}@mail.example.com {prose(rng, 5)}"
+             for _ in range(60)]
+    other = ["555-123-4567", "(030) 123-4567", "555.123.4567", "anna (at) example (dot) org", "bob [at] mail.example.com"]
+    texts += [f"{prose(rng, 3)} {span} {prose(rng, 3)}" for span in other for _ in range(200)]
+    plain = ["2024-01-05 12:30", "1990-1995", "1.234.567.890", "lunch (at) noon", "order 5551234567", "3 @ 5.99", "8812345"]
+    texts += [f"{prose(rng, 3)} {span} {prose(rng, 3)}" for span in plain for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    for span, kind in zip(other, ["phone", "phone", "phone", "email", "email"]):
+        wanted = {(i, text.replace(span, f"[{kind}]")) for i, text in enumerate(texts) if f" {span} " in text}
+        assert wanted <= set(enumerate(clean)), span
+    assert clean[-len(plain) * 20:] == texts[-len(plain) * 20:]
+
+
 def test_mix_meets_every_target(docs, nothing):
     mix = mixing.mix_sources(docs).collect()
     assert len(mix) == docs.count() and sorted(map(str, mix)) == sorted(map(str, mixing.mix_sources(docs).collect()))
