@@ -4,8 +4,10 @@ Words that occur once in both a stretch of text and a notice anchor their alignm
 increasing run of anchors is kept, and the gaps between anchors are aligned the same way.  The
 share of a notice's words that are aligned is its coverage.
 
-Only stretches around a notice's own trigger words are aligned.  Each notice has so many of them
-(its longest words) that no text can reach ``COVERAGE`` without one.
+The words that tell a notice from those of other licenses (name, variant, version) stand in
+braces.  They must occur in the text exactly, one after the other; only stretches around them are
+aligned.  Around a notice without braces these are its longest words, so many that no text can
+reach ``COVERAGE`` without one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,21 +29,58 @@ from crawlmap.session import ship_library
 
 COVERAGE = 0.8
 
-#: Common license notices: SPDX identifier and wording.
+_BSD = "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that the following conditions are met"
+_BSD_CONDITIONS = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions {in binary form must reproduce} the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_NAMES = "{Neither the name of} the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_GNU = "you can redistribute it and/or modify it under the terms of the {GNU %s Public License} as published by the Free Software Foundation, either {version %s} of the License, or (at your option) any later version."
+
+#: Common license notices: SPDX identifier (or family, where no version is named) and wording, identifying words in braces.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MIT", "Released under the {MIT} License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to {deal in the Software} without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your option) any later version."),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", f"{_BSD}: {_BSD_CONDITIONS}"),
+    ("BSD-3-Clause", f"{_BSD}: {_BSD_CONDITIONS} {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD}: {_BSD_CONDITIONS} All {{advertising materials mentioning}} features or use of this software must display the following acknowledgement: This product includes software developed by {_BSD_NAMES}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    *((f"{family}-{version}", "This program is free software: " + _GNU % (kind, version.removesuffix(".0")))
+      for family, kind, version in [("GPL", "General", "2.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
+                                    ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")]),
+    ("ISC", "Permission to use, copy, modify, and/or {distribute this software for any purpose with or without fee} is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is {free and unencumbered software} released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to {alter it and redistribute it freely}, subject to the following restrictions"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and {accompanying documentation covered by this license}"),
 ]
 
-_WORDS = re.compile(r"[^\W_]+")
+#: What short notices call a license.
+_NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "Zlib": ["zlib License"], "Unlicense": ["Unlicense"], "BSL-1.0": ["Boost Software License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0"],
+    "BSD": ["BSD License"], "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"], "BSD-4-Clause": ["BSD 4-Clause", "4-Clause BSD"],
+    "CC0-1.0": ["CC0", "Creative Commons Zero"],
+}
+for _family, _kind, _versions in [("GPL", "General", "23"), ("LGPL", "Lesser General", ["2.1", "3"]), ("AGPL", "Affero General", "3"),
+                                  ("MPL", "Mozilla", ["1.1", "2.0"]), ("EPL", "Eclipse", ["1.0", "2.0"])]:
+    _long = f"{'GNU ' * (_family[-3:] == 'GPL')}{_kind} Public License"
+    _NAMES[_family] = [_long, _family, f"GNU {_family}"]
+    for _version in _versions:
+        _NAMES[f"{_family}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"{name}{link}{_version}" for name in _NAMES[_family] for link in (" ", " v", "v", ", version ")]
+for _code, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", f"Creative Commons {_long} {_version}"]
+NOTICES += [(license, f"under {{{name}}}") for license, names in _NAMES.items() for name in names]
+NOTICES += [(license, f"SPDX-License-Identifier: {{{license}}}") for license in _NAMES]
+
+_WORDS = re.compile(r"[^\W\d_]+|\d+")
 _LETTERS = (BYTE_CLASS == 1).astype(np.uint8) + 2 * (BYTE_CLASS == 2).astype(np.uint8)
 
 
@@ -88,13 +127,27 @@ class Notices:
     def __init__(self, notices: list[tuple[str, str]], coverage: float):
         self.coverage = coverage
         self.names = [name for name, _ in notices]
-        self.words = [[w.lower() for w in _WORDS.findall(text)] for _, text in notices]
-        self.triggers: dict[str, set[int]] = {}
-        for no, words in enumerate(self.words):
+        self.words: list[list[str]] = []
+        self.marks: list[list[tuple[int, int]]] = []  # ranges of identifying words
+        self.triggers: dict[str, list[tuple[int, int]]] = defaultdict(list)  # word: notices, and its place in their first mark
+        for no, (_, text) in enumerate(notices):
+            words, marks = [], []
+            for k, part in enumerate(re.split("[{}]", text)):
+                start = len(words)
+                words += [w.lower() for w in _WORDS.findall(part)]
+                if k % 2:
+                    marks.append((start, len(words)))
+            self.words.append(words)
+            self.marks.append(marks)
+            if marks:
+                first = words[slice(*marks[0])]
+                longest = max(first, key=len)
+                self.triggers[longest].append((no, first.index(longest)))
+                continue
             needed, covered, counts = len(words) - math.ceil(coverage * len(words)) + 1, 0, Counter(words)
             for word in sorted(counts, key=lambda w: (-len(w), w)):
                 if covered < needed:
-                    self.triggers.setdefault(word, set()).add(no)
+                    self.triggers[word].append((no, 0))
                     covered += counts[word]
         joined = "".join(f" {word}" for word in self.triggers).encode()
         hashes, _ = runs(np.frombuffer(joined, np.uint8), np.array([0, len(joined)]), _LETTERS, lower=True)
@@ -107,12 +160,24 @@ class Notices:
         found = []
         seen: dict[int, int] = {}
         for at, word in enumerate(words):
-            for no in self.triggers.get(word, ()):
-                notice = self.words[no]
-                if at < seen.get(no, 0):
+            for no, place in self.triggers.get(word, ()):
+                notice, marks = self.words[no], self.marks[no]
+                start, done = at - place, seen.get(no, 0)
+                if start < done:
                     continue
-                low = max(at - len(notice), seen.get(no, 0))
-                pairs = patience(words[low:at + len(notice) + 1], notice)
+                low, high = max(start - len(notice), done), start + len(notice) + 1
+                if marks:
+                    a, b = marks[0]
+                    end = start + b - a
+                    if words[start:end] != notice[a:b]:
+                        continue
+                    pairs = (patience(words[low:start], notice[:a]) + [(start - low + i, a + i) for i in range(b - a)]
+                             + [(end - low + x, b + y) for x, y in patience(words[end:high], notice[b:])])
+                    where = {y: x for x, y in pairs}
+                    if any(where.get(y) != where.get(a, -len(words)) + y - a for a, b in marks for y in range(a, b)):
+                        continue
+                else:
+                    pairs = patience(words[low:high], notice)
                 share = len(pairs) / len(notice)
                 if share >= self.coverage:
                     first, last = low + pairs[0][0], low + pairs[-1][0]

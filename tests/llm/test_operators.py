@@ -218,6 +218,18 @@ def test_license_notices(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_license_names_are_exact():
+    known = licenses.Notices(licenses.NOTICES, licenses.COVERAGE)
+    wordings = {license: re.sub("[{}]", "", text) for license, text in licenses.NOTICES[:20] if len(text) > 100}
+    texts = {text: license for license, text in wordings.items()} | {
+        "Released under the BSD License.": "BSD", "Released under the BSD 2-Clause License.": "BSD-2-Clause", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "Released under the ISC License.": "ISC",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1", "Licensed under GPLv3.": "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "Released under the Foo License.": None}
+    assert {text: [f[0] for f in known.find(text)] for text in texts} == {text: [name] if name else [] for text, name in texts.items()}
+
+
 def test_fingerprints(spark, docs, nothing):
     rows = spot_signatures.with_next(docs).collect()
     assert len(rows) == docs.count()
