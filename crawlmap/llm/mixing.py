@@ -50,16 +50,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
-    """How many words the mix takes of every row of docs(doc_id, text, source).
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
 
-    Returns doc_id, source, size, source_size, target and taken.  ``taken`` counts repeats; the
-    document at a source's cut is taken in part, so a source's words add up to its target,
-    rounded.  Null and empty texts have size 0 and are never taken.  Equal rows are ordered
-    among themselves by nothing but their equality, so reruns agree.
-    """
-    key = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
-    rows = staged(docs.select(F.col("doc_id"), F.col("source"), words(F.col("text")).alias("size"), key.alias("key")), "sizes")
+
+def _mix(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, seed: int) -> DataFrame:
+    """``mix_sources`` plus every row's key."""
+    rows = staged(docs.select(F.col("doc_id"), F.col("source"), words(F.col("text")).alias("size"), _key(seed).alias("key")), "sizes")
     targets = staged(source_targets(rows.select("source", "size"), weights, most_epochs), "targets")
     ranges = rows.withColumn("range", F.shiftrightunsigned("key", 64 - (RANGES.bit_length() - 1)))
     sums = ranges.groupBy("source", "range").agg(F.sum("size").alias("words"))
@@ -74,21 +71,46 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.greatest("source_size", F.lit(1)))).otherwise(0)
     left = budget - epochs * F.col("source_size") - F.col("offset") - inside
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("bigint").alias("taken"))
+                         (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("bigint").alias("taken"), "key")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
+    """How many words the mix takes of every row of docs(doc_id, text, source).
+
+    Returns doc_id, source, size, source_size, target and taken.  ``taken`` counts repeats; the
+    document at a source's cut is taken in part, so a source's words add up to its target,
+    rounded.  Null and empty texts have size 0 and are never taken.  Equal rows are ordered
+    among themselves by nothing but their equality, so reruns agree.
+    """
+    return _mix(docs, weights, most_epochs, seed).drop("key")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """The mix itself: ``docs`` repeated as often as it takes them, with ``mix_epoch`` (from 1) and ``mix_words``.
 
     ``mix_words`` is a document's size but for the one at its source's cut, of which only so
-    many words belong to the mix; its text stays whole.  Rows without doc_id belong to no mix.
+    many words belong to the mix; its text stays whole.  Rows are told apart by doc_id, source and
+    text, so those without doc_id take part like all others.
     """
-    taken = mix_sources(docs, weights, most_epochs).where("taken > 0 AND doc_id IS NOT NULL").groupBy(
-        F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    epochs = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn("_epoch", F.explode(epochs))
-    words_taken = F.least("_size", F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size"))
-    return joined.select(*(docs[c] for c in docs.columns), F.col("_epoch").alias("mix_epoch"), words_taken.alias("mix_words"))
+    groups = staged(_mix(docs, weights, most_epochs, 0).groupBy(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("key").alias("_key")).agg(
+        F.max("size").alias("_size"), F.min("taken").alias("_least"), F.max("taken").alias("_taken"),
+        F.sum("taken").alias("_total"), F.count("*").alias("_copies")).where("_taken > 0"), "taken")
+
+    def matched(part: DataFrame) -> DataFrame:
+        return docs.join(part, (_key(0) == part["_key"]) & docs["doc_id"].eqNullSafe(part["_id"]) & docs["source"].eqNullSafe(part["_source"]))
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+        words_taken = F.least("_size", F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size"))
+        return rows.select(*(docs[c] for c in docs.columns), F.col("_epoch").alias("mix_epoch"), words_taken.alias("mix_words"))
+
+    # Equal rows are neighbours in key order, so at most one group of them a source lies across its cut.
+    whole = F.floor(F.col("_least") / F.col("_size")) * F.col("_size")
+    place = F.row_number().over(Window.partitionBy("_key", "_source").orderBy("_key")) - 1
+    rest = F.col("_total") - F.col("_copies") * whole - place * F.col("_size")
+    across = matched(groups.where("_least < _taken")).withColumn("_taken", whole + F.greatest(F.lit(0), F.least("_size", rest)))
+    return repeated(matched(groups.where("_least = _taken"))).unionByName(repeated(across.where("_taken > 0")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,6 +167,15 @@ def test_mix_meets_every_target(docs, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_mixed_documents_keep_rows_without_id(spark):
+    rows = [(None if i % 2 else i, f"word{i} and more", "a") for i in range(40)] + [(None, "the same text", "b")] * 30 + [(7, "x y", None)] * 5
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    wanted = {r.source: r.n for r in mixing.mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    found = mixing.mixed_documents(docs).collect()
+    assert {s: sum(r.mix_words for r in found if r.source == s) for s in wanted} == wanted
+    assert any(r.doc_id is None for r in found)
+
+
 def test_quality_on_held_out_texts(spark, nothing):
     rng = random.Random(2)
     rows = [(i, prose(rng, 40) if i % 2 else " ".join(f"{rng.choice(WORDS)}##" for _ in range(40))) for i in range(600)]
