@@ -44,17 +44,22 @@ def frequency_label(interval: Column) -> Column:
     return expr.otherwise(F.lit("yearly"))
 
 
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMERIC_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def label_raw_frequency(raw: Column) -> Column:
     """Label a caller-supplied frequency: numbers by the thresholds, labels unchanged.
 
     Null, empty or exactly '0' means no signal (``yearly``).  Any other text
-    that is not a plain decimal number passes through untouched.
+    that is not a plain decimal number passes through untouched.  A number of any length has a
+    label: beyond the range of the interval type it is far above or below all thresholds.
     """
     numeric = raw.rlike(NUMERIC_TEXT)
-    value = F.round(raw.try_cast("decimal(38,18)"), 4).cast(INTERVAL_TYPE)
+    # Fifteen digits before the point and six behind it decide every threshold after rounding to four places.
+    whole = F.regexp_extract(raw, r"\A[+-]?0*([0-9]*)", 1)
+    value = F.round(F.regexp_extract(raw, r"\A([+-]?[0-9]+(\.[0-9]{1,6})?)", 1).try_cast("decimal(38,6)"), 4).try_cast(INTERVAL_TYPE)
+    value = F.when(F.length(whole) <= 15, value).otherwise(
+        F.when(raw.startswith("-"), F.lit("-1")).otherwise(F.lit("1000")).cast(INTERVAL_TYPE))
     return (F.when(raw.isNull() | (raw == "") | (raw == "0"), F.lit("yearly"))
             .when(numeric, frequency_label(value))
             .otherwise(raw))

@@ -291,9 +291,9 @@ def _root(spark: SparkSession, root: str | None) -> str:
 
 
 def publish_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, stylesheet: str | None = None) -> DataFrame:
     from crawlmap.plans import sitemaps
-    return sitemaps.publish_sitemaps(build(spark, tables_dir, as_of), _root(spark, root))
+    return sitemaps.publish_sitemaps(build(spark, tables_dir, as_of), _root(spark, root), stylesheet)
 
 
 def build_sitemaps(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -313,7 +313,7 @@ def sitemap_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     from crawlmap.sources.report import sitemap_report as report
     out = root or scratch_path(spark, "report")
     publish_sitemaps(spark, tables_dir, as_of, out)
-    return report(spark, out, pattern="sitemap*.xml")
+    return report(spark, out, "sitemap.xml")
 
 
 def load_content_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -438,9 +438,19 @@ def invalid_locations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
 
 
 def sitemap_changes(spark: SparkSession, tables_dir: str, as_of_old: str = "2026-06-01",
-                    as_of_new: str = DEFAULT_AS_OF) -> DataFrame:
+                    as_of_new: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Compare published files with a fresh build: those under ``root``, or without it new ones of ``as_of_old``."""
+    from crawlmap.plans import sitemaps
     from crawlmap.plans.monitoring import sitemap_changes as changes
-    return changes(ordered_entries(spark, tables_dir, as_of_old), ordered_entries(spark, tables_dir, as_of_new))
+    from crawlmap.plans.publish import current_manifest
+    from crawlmap.plans.render import ordered_entries as order
+    from crawlmap.session import scratch_path
+    from crawlmap.sources.report import published_entries
+    if root is None:
+        root = scratch_path(spark, "published")
+        sitemaps.build_sitemaps(build(spark, tables_dir, as_of_old), root)
+    new = build(spark, tables_dir, as_of_new)
+    return changes(published_entries(spark, root, current_manifest(spark, root)), order(new.internal_entries()), new.frame)
 
 
 def unused_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:

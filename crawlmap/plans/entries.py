@@ -323,8 +323,8 @@ class SitemapBuild:
     def extra_entries(self, extra_links: DataFrame | None = None) -> DataFrame:
         links = extra_links if extra_links is not None else self.t.extra_links
         rows = links.join(self.listed.select("site_id"), "site_id", "left_semi")
-        # Out-of-range priorities (10 or more) cannot be written as one decimal; they become null.
-        prio = F.round(F.col("priority").cast("decimal(30,10)"), 1).try_cast(PRIORITY_TYPE)
+        # Priorities of 10 or more and NaN cannot be written as one decimal; they become null.
+        prio = F.round(F.col("priority").try_cast("decimal(30,10)"), 1).try_cast(PRIORITY_TYPE)
         return _entry(rows, "extras", F.col("loc"), F.col("loc"), F.col("lastmod"),
                       label_raw_frequency(F.col("changefreq")), prio, s=F.col("loc"))
 

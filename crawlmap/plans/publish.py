@@ -1,29 +1,35 @@
 """Publishing sitemap files, the publication manifest, robots lines and ping rows.
 
-Files are written on the executors.  Document lines are hash-partitioned by
-(site, file) and sorted by line number, so each task streams whole files; a
-file holds at most one shard (50,000 URLs), which bounds what one task
-writes at a time.  Each file and its level-9 gzip copy are written under a
-staging name unique to the task attempt and then renamed into place, so a
-reader never sees a partial file and a retried or speculative attempt simply
-replaces the file with identical bytes (the gzip header carries no time).
-The manifest is written after every file is in place.
+Files are published in two phases.  First every file and its level-9 gzip copy are written under
+a staging folder of this run: document lines are hash-partitioned by (site, file) and sorted by
+line number, so each task streams whole files of at most one shard (50,000 URLs).  The list of
+finished files is checkpointed, which counts each file once however often its task ran.  Only
+when all are complete does a second job move them into place, also on the executors: a build
+that fails before leaves every old file as it was.
+
+Within a site, shards are placed before the ``sitemap.xml`` that lists them.  A site that shrinks
+keeps no outdated shard: the ones it no longer lists are replaced by empty sitemaps.  Files
+depend on their content alone (the gzip header carries no time), so a repeated build gives the
+same bytes.  The manifest is written last; it is a log, so the rows of other sites never change.
 """
 
 from __future__ import annotations
 
 import os
 import posixpath
+import re
+import time
+import uuid
 import zlib
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crawlmap.functions.text import base_url, form_encode, home_host
-from crawlmap.session import ship_library
+from crawlmap.plans.render import SITEMAP_NS
+from crawlmap.session import cut_lineage, ship_library
 
 # Search-engine ping endpoints (service name, URL prefix) used when a caller
 # gives none; notifications are only built as rows, never sent.
@@ -32,11 +38,11 @@ DEFAULT_PING_SERVICES = (
     ("bing", "http://www.bing.com/ping?siteMap="),
 )
 
-WRITTEN_SCHEMA = T.StructType([
-    T.StructField("site_id", T.LongType()), T.StructField("file_name", T.StringType()),
-    T.StructField("path", T.StringType()), T.StructField("gz_path", T.StringType()),
-    T.StructField("urls", T.LongType()), T.StructField("bytes", T.LongType()),
-])
+STAGED = "site_id bigint, folder string, file_name string, staged string, urls bigint"
+PLACED = "site_id bigint, folder string, urls bigint, files bigint"
+MANIFEST = ("publication bigint, complete boolean, published_at timestamp, site_id bigint, path string, gz_path string, "
+            "urls bigint, files bigint")
+_SHARD = re.compile(r"sitemap-([0-9]+)\.xml")
 
 
 def _filesystem(root: str):
@@ -48,86 +54,136 @@ def _filesystem(root: str):
 
 
 class _FileWriter:
-    """Streams one file and its gzip copy to staging names, then renames both."""
-
-    def __init__(self, fs, folder: str, name: str, attempt: int):
-        self.fs, self.folder, self.name = fs, folder, name
-        fs.create_dir(folder, recursive=True)
-        self.final = posixpath.join(folder, name)
-        self.tmp = posixpath.join(folder, f".{name}.{attempt}.staging")
-        self.gz_tmp = posixpath.join(folder, f".{name}.gz.{attempt}.staging")
-        self.plain = fs.open_output_stream(self.tmp)
-        self.gz = fs.open_output_stream(self.gz_tmp)
+    """Streams one file and its gzip copy."""
+
+    def __init__(self, fs, path: str):
+        self.plain, self.gz = (fs.open_output_stream(name, compression=None) for name in (path, path + ".gz"))
         self.zip = zlib.compressobj(9, zlib.DEFLATED, 31)
-        self.first = True
-        self.urls = 0
-        self.size = 0
-
-    def add(self, texts, urls: int):
-        data = ("\n".join(texts)).encode("utf-8")
-        if not self.first:
-            data = b"\n" + data
-        self.first = False
-        self.plain.write(data)
-        self.gz.write(self.zip.compress(data))
-        self.urls += urls
-        self.size += len(data)
-
-    def publish(self):
-        self.plain.close()
+        self.empty = True
+
+    def add(self, texts: list[str]) -> None:
+        data = ("" if self.empty else "\n") + "\n".join(texts)
+        self.empty = False
+        self.plain.write(data.encode("utf-8"))
+        self.gz.write(self.zip.compress(data.encode("utf-8")))
+
+    def close(self) -> None:
         self.gz.write(self.zip.flush())
+        self.plain.close()
         self.gz.close()
-        self.fs.move(self.gz_tmp, self.final + ".gz")
-        self.fs.move(self.tmp, self.final)
-        return self.final, self.final + ".gz", self.urls, self.size
 
 
-def _write_partition(batches, root: str):
-    fs, base = _filesystem(root)
-    attempt = TaskContext.get().taskAttemptId()
-    writer, key, done = None, None, []
+def _stage_partition(batches, staging: str):
+    """Write the partition's files under names of their own; one row per file."""
+    fs, base = _filesystem(staging)
+    folder = posixpath.join(base, str(TaskContext.get().taskAttemptId()))
+    fs.create_dir(folder, recursive=True)
+    writer, key, urls, done = None, None, 0, []
+
+    def finish():
+        writer.close()
+        done.append((*key, posixpath.join(folder, f"{key[0]}-{key[2]}"), urls))
+
     for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = list(zip(pdf["site_id"], pdf["file_name"]))
-        start = 0
-        for i in range(1, len(keys) + 1):
-            if i < len(keys) and keys[i] == keys[start]:
-                continue
-            seg = pdf.iloc[start:i]
-            if keys[start] != key:
-                if writer is not None:
-                    done.append((key[0], key[1], *writer.publish()))
-                key = keys[start]
-                writer = _FileWriter(fs, posixpath.join(base, seg["folder"].iloc[0]), key[1], attempt)
-            writer.add(seg["text"].tolist(), int(seg["urls"].sum()))
-            start = i
-    if writer is not None:
-        done.append((key[0], key[1], *writer.publish()))
-    if done:
-        yield pd.DataFrame(done, columns=["site_id", "file_name", "path", "gz_path", "urls", "bytes"])
-
-
-def write_documents(documents: DataFrame, folders: DataFrame, root: str) -> DataFrame:
-    """Write every document file under ``root/<folder>``; lazily returns one row per file."""
+        for new, part in pdf.groupby(["site_id", "folder", "file_name"], sort=False):
+            if new != key:
+                if writer:
+                    finish()
+                key, urls = new, 0
+                writer = _FileWriter(fs, posixpath.join(folder, f"{key[0]}-{key[2]}"))
+            writer.add(part["text"].tolist())
+            urls += int(part["urls"].sum())
+    if writer:
+        finish()
+    yield pd.DataFrame(done, columns=["site_id", "folder", "file_name", "staged", "urls"])
+
+
+def stage_documents(documents: DataFrame, folders: DataFrame, staging: str) -> DataFrame:
+    """Write every document file under ``staging``; one row per finished file."""
     ship_library()
     lines = documents.join(folders.select("site_id", "folder"), "site_id")
-    return (lines.repartition("site_id", "file_name")
-            .sortWithinPartitions("site_id", "file_name", "line_no")
-            .select("site_id", "file_name", "folder", "text", "urls")
-            .mapInPandas(lambda it: _write_partition(it, root), WRITTEN_SCHEMA))
-
-
-def publish(documents: DataFrame, folders: DataFrame, root: str) -> DataFrame:
-    """Write the files, then the manifest (one row per site), and return the manifest."""
-    written = write_documents(documents, folders, root)
-    manifest = (written.groupBy("site_id")
-                .agg(F.max(F.when(F.col("file_name") == "sitemap.xml", F.col("path"))).alias("path"),
-                     F.max(F.when(F.col("file_name") == "sitemap.xml", F.col("gz_path"))).alias("gz_path"),
-                     F.sum("urls").alias("urls"), F.count("*").alias("files")))
+    return cut_lineage(lines.repartition("site_id", "file_name").sortWithinPartitions("site_id", "file_name", "line_no")
+                       .select("site_id", "folder", "file_name", "text", "urls")
+                       .mapInPandas(lambda batches: _stage_partition(batches, staging), STAGED))
+
+
+def _move(fs, source: str, target: str) -> None:
+    """Move a file and its gzip copy; one that is gone was moved by an earlier attempt."""
+    import pyarrow.fs as pafs
+    for end in (".gz", ""):
+        if fs.get_file_info(source + end).type == pafs.FileType.File:
+            fs.move(source + end, target + end)
+        elif fs.get_file_info(target + end).type != pafs.FileType.File:
+            raise FileNotFoundError(source + end)
+
+
+def _place_partition(batches, root: str, staging: str):
+    """Move the partition's files into their sites' folders, the ``sitemap.xml`` of a site last."""
+    import pyarrow.fs as pafs
+    fs, base = _filesystem(root)
+    spare = posixpath.join(_filesystem(staging)[1], f"empty-{TaskContext.get().taskAttemptId()}.xml")
+    done, shards, urls = [], 0, 0
+    for pdf in batches:
+        for row in pdf.itertuples():
+            folder = posixpath.join(base, row.folder)
+            fs.create_dir(folder, recursive=True)
+            _move(fs, row.staged, posixpath.join(folder, row.file_name))
+            urls += row.urls
+            if row.file_name != "sitemap.xml":
+                shards += 1
+                continue
+            outdated = posixpath.join(folder, f"sitemap-{shards + 1}.xml")
+            while fs.get_file_info(outdated).type == pafs.FileType.File:
+                writer = _FileWriter(fs, spare)
+                writer.add(['<?xml version="1.0" encoding="UTF-8"?>', f'<urlset xmlns="{SITEMAP_NS}">', "</urlset>"])
+                writer.close()
+                _move(fs, spare, outdated)
+                outdated = posixpath.join(folder, f"sitemap-{int(_SHARD.search(outdated)[1]) + 1}.xml")
+            done.append((row.site_id, row.folder, urls, shards + 1))
+            shards, urls = 0, 0
+    yield pd.DataFrame(done, columns=["site_id", "folder", "urls", "files"])
+
+
+def place_documents(staged: DataFrame, root: str, staging: str) -> DataFrame:
+    """Move finished files into place; one row per site."""
+    return cut_lineage(staged.repartition("site_id").sortWithinPartitions("site_id", F.col("file_name") == "sitemap.xml")
+                       .mapInPandas(lambda batches: _place_partition(batches, root, staging), PLACED))
+
+
+def publish(documents: DataFrame, folders: DataFrame, root: str, complete: bool = True, times: DataFrame | None = None) -> DataFrame:
+    """Write the files, then one manifest row per site, and return those rows.
+
+    ``complete`` says that ``documents`` covers all sites; sites missing from it then leave the
+    manifest.  ``times(site_id, published_at)`` gives publication times other than now.  Paths in
+    the manifest are relative to ``root``.
+    """
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    try:
+        placed = place_documents(stage_documents(documents, folders, staging), root, staging)
+    finally:
+        fs, folder = _filesystem(staging)
+        fs.create_dir(folder)
+        fs.delete_dir(folder)
+    publication = time.time_ns()
+    path = F.concat("folder", F.lit("/sitemap.xml"))
+    if times is None:
+        times = placed.select("site_id", F.lit(None).cast("timestamp").alias("published_at"))
+    placed = placed.join(times.select("site_id", "published_at"), "site_id", "left").withColumn(
+        "published_at", F.coalesce("published_at", F.current_timestamp()))
     target = f"{root.rstrip('/')}/_manifest"
-    manifest.write.mode("overwrite").parquet(target)
-    return documents.sparkSession.read.parquet(target)
+    (placed.select(F.lit(publication).alias("publication"), F.lit(complete).alias("complete"), "published_at", "site_id",
+                   path.alias("path"), F.concat(path, F.lit(".gz")).alias("gz_path"), "urls", "files")
+     .write.mode("append").parquet(target))
+    return documents.sparkSession.read.schema(MANIFEST).parquet(target).where(F.col("publication") == publication)
+
+
+def current_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's latest manifest row since the last complete publication."""
+    log = spark.read.schema(MANIFEST).parquet(f"{root.rstrip('/')}/_manifest")
+    start = log.where("complete").agg(F.max("publication")).first()[0] or 0
+    columns = [c for c in log.columns if c != "site_id"]
+    latest = F.max_by(F.struct(*columns), "publication").alias("last")
+    return log.where(F.col("publication") >= start).groupBy("site_id").agg(latest).select("site_id", "last.*").select(*log.columns)
 
 
 def manifest_upsert(log: DataFrame, new: DataFrame | None = None) -> DataFrame:

@@ -21,11 +21,13 @@ FOOTER_LINE = 2**62
 
 
 def ordered_entries(internal: DataFrame) -> DataFrame:
-    """Number each site's entries 1, 2, ... in document order (distributed, see ``prefix_scan``)."""
+    """Number each site's entries 1, 2, ... in document order (distributed, see ``prefix_scan``).
+
+    Extra links with one URL are ordered by their values, so repeated builds agree.
+    """
     order = ["_rank", "_a1", "_a2", "_s", "_b1", "page_no"]
-    numbered = prefix_scan(internal.select("site_id", "section", "loc", "lastmod", "changefreq", "priority",
-                                           "page_no", *order[:-1]),
-                           ["site_id"], order, out_col="seq")
+    values = ["lastmod", "changefreq", "priority"]
+    numbered = prefix_scan(internal.select("site_id", "section", "loc", *values, *order), ["site_id"], order + values, out_col="seq")
     return numbered.select("site_id", "seq", "section", "loc", "lastmod", "changefreq", "priority")
 
 

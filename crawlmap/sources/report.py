@@ -2,37 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-URL_ELEMENT = T.StructType([
-    T.StructField("loc", T.StringType()), T.StructField("lastmod", T.StringType()),
-    T.StructField("changefreq", T.StringType()), T.StructField("priority", T.StringType()),
-])
+DOCUMENT = "url array<struct<loc:string,lastmod:string,changefreq:string,priority:string>>, sitemap array<struct<loc:string>>"
+#: Places of a site's rows: shard number times this, plus the place within the file.
+SHARD_ROWS = 1 << 40
 
 
-def _blank_to_null(col):
-    return F.when(F.trim(col) != "", col)
+def _documents(spark: SparkSession, paths: list[str] | str, **options: str) -> DataFrame:
+    """One row per file with its elements, their texts as they are; a file holds at most 50,000 URLs."""
+    document = F.from_xml("value", DOCUMENT, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})
+    return (spark.read.options(**options).text(paths, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("source"), document.alias("file")).select("source", "file.*"))
 
 
-def sitemap_report(spark: SparkSession, paths: list[str] | str, pattern: str | None = None) -> DataFrame:
-    """One row per ``<url>`` element of the given sitemap files or folders.
+def _decoded(path: Column) -> Column:
+    """A file path as Spark reports it, without percent-encoding; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
-    With ``pattern`` (for example ``sitemap*.xml`` or ``sitemap*.xml.gz``)
-    the paths are folders searched recursively for matching file names.
-    Entities are decoded by the XML reader; empty or missing elements are
-    null; the frequency is shown with its first letter upper-cased.
+
+def listed_shards(index_files: DataFrame) -> list[str]:
+    """Paths of the files that index files list, which lie in the folder of their index.
+
+    One short path per 50,000 URLs, as Spark's own file listing holds them too.
+    """
+    shard = F.concat(F.regexp_extract("source", r"^(.*/)[^/]*$", 1), F.regexp_extract("loc", r"([^/]+)$", 1))
+    return [row[0] for row in index_files.select(_decoded(shard)).distinct().toLocalIterator()]
+
+
+def read_sitemaps(spark: SparkSession, paths: list[str] | str, file_name: str | None = None) -> DataFrame:
+    """Every ``<url>`` element of the given sitemaps: source, place, loc, lastmod, changefreq, priority.
+
+    ``paths`` are files, or with ``file_name`` (``sitemap.xml`` or ``sitemap.xml.gz``) folders that
+    are searched for files of that name.  Where such a file is an index, exactly the shards that
+    it lists are read, and nothing else that lies beside them.  ``place`` rises in document order
+    within a folder.  Texts are as written, entities decoded; empty elements are null.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.format("xml").option("rowTag", "url").option("ignoreNamespace", "true")
-    if pattern:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-    raw = reader.schema(URL_ELEMENT).load(paths)
-    freq = _blank_to_null(F.col("changefreq"))
-    return raw.select(
-        F.col("_metadata.file_path").alias("source"),
-        _blank_to_null(F.col("loc")).alias("loc"),
-        _blank_to_null(F.col("lastmod")).cast("date").alias("lastmod"),
-        F.concat(F.upper(F.substring(freq, 1, 1)), F.substring(freq, 2, 1 << 30)).alias("frequency"),
-        _blank_to_null(F.col("priority")).cast("decimal(2,1)").alias("priority"))
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": file_name} if file_name else {}
+    files = _documents(spark, paths, **options)
+    shards = listed_shards(files.select("source", F.explode("sitemap.loc").alias("loc")))
+    if shards:
+        packed = ".gz" if file_name and file_name.endswith(".gz") else ""
+        files = files.unionByName(_documents(spark, [path + packed for path in shards]))
+    shard = F.coalesce(F.regexp_extract("source", r"-([0-9]+)\.xml(\.gz)?$", 1).try_cast("bigint"), F.lit(0))
+    rows = files.select("source", shard.alias("shard"), F.posexplode("url").alias("n", "url"))
+    text = {name: F.nullif(F.col(f"url.{name}"), F.lit("")) for name in ("loc", "lastmod", "changefreq", "priority")}
+    return rows.select("source", (F.col("shard") * SHARD_ROWS + F.col("n")).alias("place"), text["loc"].alias("loc"),
+                       text["lastmod"].cast("date").alias("lastmod"), text["changefreq"].alias("changefreq"),
+                       text["priority"].cast("decimal(2,1)").alias("priority"))
+
+
+def sitemap_report(spark: SparkSession, paths: list[str] | str, file_name: str | None = None) -> DataFrame:
+    """``read_sitemaps`` for inspection: the frequency is shown with its first letter upper-cased."""
+    freq = F.col("changefreq")
+    return read_sitemaps(spark, paths, file_name).select(
+        "source", "loc", "lastmod", F.concat(F.upper(F.substring(freq, 1, 1)), F.substring(freq, 2, 1 << 30)).alias("frequency"), "priority")
+
+
+def published_entries(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """``read_sitemaps`` of all files under ``root``, with the site_id whose manifest path has the file's folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    base = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString().rstrip("/")
+    folder = r"^(.*)/[^/]*$"
+    owners = manifest.select("site_id", F.regexp_extract("path", folder, 1).alias("_folder"))
+    files = read_sitemaps(spark, root, "sitemap.xml")
+    relative = F.substring(_decoded(F.col("source")), len(base) + 2, 1 << 30)
+    return files.withColumn("_folder", F.regexp_extract(relative, folder, 1)).join(owners, "_folder").drop("_folder")

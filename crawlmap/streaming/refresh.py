@@ -5,20 +5,27 @@ or is stale (no current sitemap, or one older than its last invalidation).
 Due sites are rebuilt in full, once, from tables restricted to them by a
 semi-join at the scan, so the cost follows the due sites, not all sites.
 Other sites' files and manifest rows are never touched.
+
+The stream job throttles all saves that have arrived, then rebuilds each site with a window that
+has not been published, once.  A site whose window is still open counts too; its rebuild is
+repeated when the window has closed in a later run.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlmap.plans import publish as pub
 from crawlmap.plans.entries import SitemapBuild
 from crawlmap.plans.sitemaps import build_sitemaps
+from crawlmap.session import cut_lineage
 from crawlmap.sources.settings import site_gate
 from crawlmap.sources.tables import ContentTables, SiteSubset
 from crawlmap.streaming import saves as sv
-from crawlmap.streaming.throttle import run_throttle
+from crawlmap.streaming.throttle import closed_windows, run_throttle
 
 
 def due_sites(t: ContentTables, now: str, delay_seconds: int = sv.REBUILD_DELAY_SECONDS) -> DataFrame:
@@ -34,18 +41,23 @@ def due_sites(t: ContentTables, now: str, delay_seconds: int = sv.REBUILD_DELAY_
             .join(gate.where("active").select("site_id"), "site_id", "left_semi"))
 
 
-def publication_rows(manifest: DataFrame, now: str) -> DataFrame:
-    """Publication-log rows for freshly written files (ids derived from site and time)."""
+def publication_rows(manifest: DataFrame) -> DataFrame:
+    """Publication-log rows for written files (ids derived from site and time)."""
     return manifest.select(
-        F.abs(F.xxhash64("site_id", F.lit(now))).alias("publish_id"), "site_id",
-        F.lit(now).cast("timestamp").alias("published_at"), F.col("path"),
+        F.abs(F.xxhash64("site_id", "published_at")).alias("publish_id"), "site_id", "published_at", "path",
         F.lit(True).alias("has_gzip"), F.lit(True).alias("succeeded"))
 
 
-def rebuild_sites(spark: SparkSession, tables_dir: str, sites: DataFrame, as_of: str, root: str) -> DataFrame:
-    """Rebuild and publish the listed sites only; returns build_sitemaps' manifest for them."""
-    subset = SiteSubset(spark, tables_dir, sites)
-    return build_sitemaps(SitemapBuild(subset, as_of), root)
+def rebuild_sites(t: ContentTables, sites: DataFrame, as_of: str, root: str) -> DataFrame:
+    """Rebuild and publish the sites of ``sites(site_id, published_at)`` only; returns their manifest rows."""
+    sites = cut_lineage(sites.select("site_id", "published_at"))
+    subset = SiteSubset(t.spark, t.root, sites)
+    return build_sitemaps(SitemapBuild(subset, as_of), root, all_sites=t.sites, times=sites)
+
+
+def current_publications(t: ContentTables, root: str) -> DataFrame:
+    """Each site's current file, by the publication log and the files written under ``root``."""
+    return pub.manifest_upsert(t.published_files, publication_rows(pub.current_manifest(t.spark, root)))
 
 
 def refresh_sitemaps(spark: SparkSession, tables_dir: str, as_of: str, now: str, root: str) -> DataFrame:
@@ -55,59 +67,36 @@ def refresh_sitemaps(spark: SparkSession, tables_dir: str, as_of: str, now: str,
     same files and manifest rows.
     """
     t = ContentTables(spark, tables_dir)
-    due = due_sites(t, now)
-    manifest = rebuild_sites(spark, tables_dir, due, as_of, root)
-    log = t.published_files.unionByName(publication_rows(manifest, now))
-    pub.manifest_upsert(log).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_current")
+    due = due_sites(t, now).withColumn("published_at", F.lit(now).cast("timestamp"))
+    manifest = rebuild_sites(t, due, as_of, root)
+    current_publications(t, root).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_current")
     return manifest.select("site_id", "entries")
 
 
-class StreamRefresher:
-    """``foreachBatch`` hook: rebuild the sites whose throttle windows just closed."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: str, root: str, work_dir: str,
-                 services=pub.DEFAULT_PING_SERVICES):
-        self.spark, self.tables_dir, self.as_of, self.root = spark, tables_dir, as_of, root
-        self.work = work_dir.rstrip("/")
-        self.services = services
-
-    def __call__(self, windows: DataFrame, batch_id: int) -> None:
-        out = f"{self.work}/rebuilds/batch={batch_id}"
-        if windows.isEmpty():
-            self.spark.createDataFrame([], "site_id bigint, due_at timestamp, entries bigint") \
-                .write.mode("overwrite").parquet(out)
-            return
-        manifest = rebuild_sites(self.spark, self.tables_dir, windows.select("site_id"), self.as_of, self.root)
-        rows = windows.join(manifest.select("site_id", "entries"), "site_id") \
-            .select("site_id", "due_at", "entries")
-        rows.write.mode("overwrite").parquet(out)
-        t = ContentTables(self.spark, self.tables_dir)
-        last_due = windows.groupBy("site_id").agg(F.max("due_at").alias("_at"))
-        fresh = (manifest.join(last_due, "site_id").select(
-            F.abs(F.xxhash64("site_id", F.col("_at"))).alias("publish_id"), "site_id",
-            F.col("_at").alias("published_at"), "path", F.lit(True).alias("has_gzip"), F.lit(True).alias("succeeded")))
-        fresh.write.mode("overwrite").parquet(f"{self.work}/publications/batch={batch_id}")
-        current = pub.manifest_upsert(t.published_files.unionByName(fresh))
-        frame = SitemapBuild(t, self.as_of).frame
-        pub.notification_outbox(windows, frame, current, self.services) \
-            .write.mode("overwrite").parquet(f"{self.work}/pings/batch={batch_id}")
-
-
-def refresh_stream(spark: SparkSession, tables_dir: str, source_dir: str, work_dir: str, root: str,
-                   as_of: str, files_per_batch: int | None = None) -> DataFrame:
-    """Run the save stream to the end of its input; rebuild sites as their windows close.
-
-    Returns one row per rebuild (site_id, due_at, entries): the closed windows'
-    rebuilds, plus the still-open windows with the entries their rebuild
-    will write.
+REBUILT = "site_id bigint, due_at timestamp, entries bigint"
+
+
+def refresh_stream(spark: SparkSession, tables_dir: str, source_dir: str, work_dir: str, root: str, as_of: str,
+                   files_per_batch: int | None = None, services=pub.DEFAULT_PING_SERVICES) -> DataFrame:
+    """Run the save stream to the end of its input, then rebuild and publish the sites it makes due.
+
+    Returns one row per rebuild (site_id, due_at, entries) since the first run.  Ping rows go to
+    ``work_dir/pings`` and published windows to ``work_dir/rebuilds``, one folder per run, written
+    after the files: a run that stops before publishes them the next time.
     """
-    hook = StreamRefresher(spark, tables_dir, as_of, root, work_dir)
-    schedule = run_throttle(spark, source_dir, work_dir, files_per_batch=files_per_batch, on_windows=hook)
-    done = spark.read.schema("site_id bigint, due_at timestamp, entries bigint").parquet(
-        f"{work_dir.rstrip('/')}/rebuilds/*")
-    open_windows = schedule.join(done.select("site_id", "due_at"), ["site_id", "due_at"], "left_anti")
-    if open_windows.isEmpty():
+    t, work = ContentTables(spark, tables_dir), work_dir.rstrip("/")
+    schedule = cut_lineage(run_throttle(spark, source_dir, work, files_per_batch=files_per_batch))
+    spark.createDataFrame([], REBUILT).write.mode("ignore").parquet(f"{work}/rebuilds/run=0")
+    done = cut_lineage(spark.read.schema(REBUILT).option("recursiveFileLookup", "true").parquet(f"{work}/rebuilds"))
+    active = site_gate(t.sites).where("active").select("site_id")
+    fresh = cut_lineage(schedule.select("site_id", "due_at").join(done, ["site_id", "due_at"], "left_anti")
+                        .join(active, "site_id", "left_semi"))
+    if fresh.isEmpty():
         return done
-    counts = rebuild_sites(spark, tables_dir, open_windows.select("site_id"), as_of,
-                           f"{work_dir.rstrip('/')}/preview").select("site_id", "entries")
-    return done.unionByName(open_windows.join(counts, "site_id").select("site_id", "due_at", "entries"))
+    manifest = rebuild_sites(t, fresh.groupBy("site_id").agg(F.max("due_at").alias("published_at")), as_of, root)
+    rebuilt = cut_lineage(fresh.join(manifest.select("site_id", "entries"), "site_id"))
+    run = time.time_ns()
+    frame = SitemapBuild(t, as_of).frame
+    pub.notification_outbox(fresh, frame, current_publications(t, root), services).write.parquet(f"{work}/pings/run={run}")
+    rebuilt.join(closed_windows(spark, work), ["site_id", "due_at"], "left_semi").write.parquet(f"{work}/rebuilds/run={run}")
+    return done.unionByName(rebuilt)

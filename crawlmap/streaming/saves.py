@@ -30,6 +30,18 @@ LATENESS_SECONDS = 3600
 _MICROS = 1_000_000
 
 
+def without_redeliveries(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Events with each ``event_id`` once.
+
+    A stream forgets ids once they are ``lateness_seconds`` behind the latest event, so its state
+    levels off; events that arrive later than that are left out.
+    """
+    if not events.isStreaming:
+        return events.dropDuplicates(["event_id"])
+    # Spark drops rows at its watermark, so it trails the latest time that still counts by a second.
+    return events.withWatermark("ts", f"{lateness_seconds + 1} seconds").dropDuplicatesWithinWatermark(["event_id"])
+
+
 def relevant_saves(events: DataFrame) -> DataFrame:
     """Saves that invalidate a sitemap: permitted, non-revision, published or trashed, unprotected.
 
@@ -38,7 +50,7 @@ def relevant_saves(events: DataFrame) -> DataFrame:
     """
     keep = (~F.col("is_revision") & F.col("can_edit") & F.col("post_status").isin("publish", "trash")
             & (F.coalesce(F.col("post_password"), F.lit("")) == ""))
-    return (events.dropDuplicates(["event_id"]).where(keep)
+    return (without_redeliveries(events).where(keep)
             .select("event_id", "site_id", "ts", "post_id", "post_status"))
 
 

@@ -1,172 +1,84 @@
-"""The rebuild throttle over a live stream of saves, restartable from its checkpoint.
-
-The stream is read with a fixed schema and processed in micro-batches with
-``foreachBatch``.  Each batch is handled with the same distributed operators
-as the batch job, so no site is ever collected into one task:
-
-* redelivered saves are dropped (events arrive in ``event_id`` order, so a
-  copy has an id at or below the highest id already seen);
-* a save is late when its ``ts`` is more than ``lateness`` behind the largest
-  ``ts`` of any earlier-arrived event; late saves never open windows (they
-  are kept in a side table so their sites are still marked stale);
-* pending saves of earlier batches plus the new ones are cut into throttle
-  windows; a window whose due time is at or before the watermark (largest
-  ``ts`` seen minus ``lateness``) can no longer change and is emitted; the
-  saves of the other windows stay pending.
-
-Everything a batch writes (emitted windows, late saves, pending saves, the
-high-water marks) goes to ``<state>/batch=<id>`` and is overwritten when
-Spark re-runs that batch after a failure, so a restart never loses or
-repeats a window.  ``schedule_so_far`` reads the emitted windows plus the
-windows the pending saves form now.
+"""The rebuild throttle over a live stream of saves, restartable from its checkpoints.
+
+Two streaming queries run one after the other:
+
+1. *Stamping* drops redelivered saves (``dropDuplicatesWithinWatermark``, so its memory of ids
+   levels off) and saves that come too late: more than ``lateness`` behind the largest ``ts`` of
+   any earlier event.  That mark depends on the order of events alone, not on how files were cut
+   into batches; one row carries it from batch to batch.  The saves that count are written out.
+2. *Waiting* keeps the saves of each site in Spark's RocksDB state store until an event-time
+   timer says that their window can't change any more, and then emits it once.  A batch appends
+   its new saves to the state; saves that already wait are not written again.
+
+``schedule_so_far`` reads the emitted windows plus the windows that the saves still in the state
+store form now, so its rows are complete at any time.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from crawlmap.sources.tables import SCHEMAS
-from crawlmap.streaming.saves import (LATENESS_SECONDS, REBUILD_DELAY_SECONDS, _MICROS, relevant_saves,
-                                      throttle_windows)
 from crawlmap.operators.sequence import prefix_scan
-
-PENDING_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("event_id", T.LongType()),
-                               T.StructField("ts", T.TimestampType())])
-MARKS_SCHEMA = T.StructType([T.StructField("max_event_id", T.LongType()), T.StructField("max_t", T.LongType())])
-WINDOW_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("due_at", T.TimestampType()),
-                              T.StructField("first_save", T.TimestampType()), T.StructField("saves", T.LongType())])
-
-
-def _fs(path: str):
-    import pyarrow.fs as pafs
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
-
-
-def _exists(path: str) -> bool:
-    """A state table is committed once Spark has written its success marker."""
-    import pyarrow.fs as pafs
-    fs, local = _fs(path)
-    return fs.get_file_info(f"{local}/_SUCCESS").type != pafs.FileType.NotFound
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _batch_dirs(state: str, batch_id: int) -> dict[str, str]:
-    base = f"{state.rstrip('/')}/batch={batch_id}"
-    return {k: f"{base}/{k}" for k in ("windows", "late", "pending", "marks")}
-
-
-def _committed_batches(state: str) -> list[int]:
-    import pyarrow.fs as pafs
-    fs, local = _fs(state)
-    if fs.get_file_info(local).type != pafs.FileType.Directory:
-        return []
-    ids = []
-    for info in fs.get_file_info(pafs.FileSelector(local)):
-        name = info.base_name
-        if name.startswith("batch=") and _exists(f"{state.rstrip('/')}/{name}/marks"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-class ThrottleState:
-    """Handles one micro-batch of save events and keeps the throttle's state files."""
-
-    def __init__(self, state_dir: str, delay_seconds: int = REBUILD_DELAY_SECONDS,
-                 lateness_seconds: int = LATENESS_SECONDS, on_windows=None):
-        self.state = state_dir
-        self.delay = delay_seconds
-        self.lateness = lateness_seconds
-        self.on_windows = on_windows
-
-    def previous(self, spark: SparkSession, batch_id: int):
-        done = [b for b in _committed_batches(self.state) if b < batch_id]
-        if not done:
-            return spark.createDataFrame([], PENDING_SCHEMA), None, None
-        dirs = _batch_dirs(self.state, done[-1])
-        marks = _read(spark, dirs["marks"], MARKS_SCHEMA).collect()
-        row = marks[0] if marks else None
-        return (_read(spark, dirs["pending"], PENDING_SCHEMA),
-                row["max_event_id"] if row else None, row["max_t"] if row else None)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pending, max_id, max_t = self.previous(spark, batch_id)
-        events = batch.dropDuplicates(["event_id"])
-        if max_id is not None:
-            events = events.where(F.col("event_id") > F.lit(max_id))
-        per_event = events.select("event_id", F.unix_micros("ts").alias("_t"))
-        high = prefix_scan(per_event, [], ["event_id"], value_col="_t", op="max", out_col="_high",
-                           inclusive=False)
-        if max_t is not None:
-            high = high.withColumn("_high", F.greatest(F.col("_high"), F.lit(max_t)))
-        marks = high.agg(F.max("event_id").alias("max_event_id"),
-                         F.max(F.greatest(F.col("_t"), F.coalesce(F.col("_high"), F.col("_t")))).alias("max_t"))
-        mark = marks.collect()[0]
-        new_max_id = mark["max_event_id"] if mark["max_event_id"] is not None else max_id
-        new_max_t = mark["max_t"] if mark["max_t"] is not None else max_t
-        late_cut = F.col("_high") - F.lit(self.lateness * _MICROS)
-        saves = relevant_saves(events).join(high.select("event_id", "_high"), "event_id")
-        late = saves.where(F.col("_high").isNotNull() & (F.unix_micros("ts") < late_cut))
-        fresh = saves.where(F.col("_high").isNull() | (F.unix_micros("ts") >= late_cut))
-        candidates = pending.unionByName(fresh.select("site_id", "event_id", "ts"))
-        windows, still_pending = split_final(candidates, self.delay,
-                                             None if new_max_t is None else new_max_t - self.lateness * _MICROS)
-        dirs = _batch_dirs(self.state, batch_id)
-        windows.write.mode("overwrite").parquet(dirs["windows"])
-        late.select("event_id", "site_id", "ts",
-                    F.floor((F.col("_high") - F.unix_micros("ts")) / F.lit(_MICROS)).cast("bigint")
-                    .alias("lag_seconds")).write.mode("overwrite").parquet(dirs["late"])
-        still_pending.write.mode("overwrite").parquet(dirs["pending"])
-        if self.on_windows is not None:
-            self.on_windows(spark.read.schema(WINDOW_SCHEMA).parquet(dirs["windows"]), batch_id)
-        spark.createDataFrame([(new_max_id, new_max_t)], MARKS_SCHEMA).write.mode("overwrite").parquet(dirs["marks"])
-
-
-def split_final(candidates: DataFrame, delay_seconds: int, watermark_us: int | None):
-    """Windows over ``candidates`` that are due by the watermark, and the saves still pending."""
-    if candidates.isEmpty():
-        return candidates.sparkSession.createDataFrame([], WINDOW_SCHEMA), candidates
-    windows = throttle_windows(candidates, delay_seconds)
-    if watermark_us is None:
-        return windows.limit(0), candidates
-    due = F.unix_micros("due_at") <= F.lit(watermark_us)
-    final = windows.where(due)
-    open_from = (windows.where(~due).groupBy("site_id").agg(F.min("first_save").alias("_from")))
-    pending = (candidates.join(open_from, "site_id")
-               .where(F.col("ts") >= F.col("_from")).select("site_id", "event_id", "ts"))
-    return final, pending
-
-
-def schedule_so_far(spark: SparkSession, state_dir: str, delay_seconds: int = REBUILD_DELAY_SECONDS) -> DataFrame:
-    """Emitted windows of every committed batch, plus the windows the pending saves form now."""
-    done = _committed_batches(state_dir)
-    if not done:
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(*[_batch_dirs(state_dir, b)["windows"] for b in done])
-    pending = _read(spark, _batch_dirs(state_dir, done[-1])["pending"], PENDING_SCHEMA)
-    if pending.isEmpty():
-        return emitted
-    return emitted.unionByName(throttle_windows(pending, delay_seconds))
-
-
-def late_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
-    done = _committed_batches(state_dir)
-    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("site_id", T.LongType()),
-                           T.StructField("ts", T.TimestampType()), T.StructField("lag_seconds", T.LongType())])
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[_batch_dirs(state_dir, b)["late"] for b in done])
+from crawlmap.session import checkpoint_dir, cut_lineage, ship_library
+from crawlmap.sources.tables import SCHEMAS
+from crawlmap.streaming.saves import LATENESS_SECONDS, REBUILD_DELAY_SECONDS, _MICROS, relevant_saves, throttle_windows, without_redeliveries
+
+STAMPED = "event_id bigint, site_id bigint, ts timestamp"
+MARK = "max_t bigint"
+WINDOW = "site_id bigint, due_at timestamp, first_save timestamp, saves bigint"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class SiteThrottle(StatefulProcessor):
+    """One site's waiting saves; a timer at the end of its earliest window closes it."""
+
+    def __init__(self, delay_us: int):
+        self.delay = delay_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "t bigint")
+        self.first = handle.getValueState("first", "t bigint")
+
+    def _close_at(self, t: int) -> int:
+        return -(-(t + self.delay) // 1000)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        times = [(row.t,) for row in rows]
+        self.waiting.appendList(times)
+        earliest = min(times)
+        known = self.first.get() if self.first.exists() else None
+        if known is None or earliest[0] < known[0]:
+            if known is not None:
+                self.handle.deleteTimer(self._close_at(known[0]))
+            self.first.update(earliest)
+            self.handle.registerTimer(self._close_at(earliest[0]))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs()
+        times = sorted(row[0] for row in self.waiting.get())
+        start, windows = 0, []
+        while start < len(times) and self._close_at(times[start]) <= now:
+            stop = start
+            while stop < len(times) and times[stop] < times[start] + self.delay:
+                stop += 1
+            windows.append(Row(site_id=key[0], t=times[start], saves=stop - start))
+            start = stop
+        if start < len(times):
+            self.waiting.put([(t,) for t in times[start:]])
+            self.first.update((times[start],))
+            self.handle.registerTimer(self._close_at(times[start]))
+        else:
+            self.waiting.clear()
+            self.first.clear()
+        return iter(windows)
 
 
 def save_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -181,20 +93,82 @@ def save_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
     return reader.parquet(source_dir)
 
 
+class Stamping:
+    """``foreachBatch`` hook: write a batch's relevant saves that are not late, and the new mark."""
+
+    def __init__(self, work_dir: str, lateness_seconds: int):
+        self.work, self.lateness = work_dir, lateness_seconds * _MICROS
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        before = spark.read.schema(MARK).parquet(f"{self.work}/marks/batch={batch_id - 1}").first().max_t
+        high = prefix_scan(events.select("event_id", F.unix_micros("ts").alias("_t")), [], ["event_id"], value_col="_t", op="max",
+                           out_col="_high", inclusive=False)
+        high = high.withColumn("_high", F.greatest("_high", F.lit(before).cast("bigint")))
+        on_time = high.where(F.col("_high").isNull() | (F.col("_t") >= F.col("_high") - self.lateness)).select("event_id")
+        saves = relevant_saves(events).join(on_time, "event_id", "left_semi").select("event_id", "site_id", "ts")
+        saves.write.mode("overwrite").parquet(f"{self.work}/saves/batch={batch_id}")
+        mark = high.agg(F.greatest(F.max("_t"), F.lit(before).cast("bigint")).alias("max_t"))
+        mark.write.mode("overwrite").parquet(f"{self.work}/marks/batch={batch_id}")
+
+
+@contextmanager
+def _rocksdb(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB; the session's own choice comes back afterwards."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def _run(stream: DataFrame, hook, checkpoint: str) -> None:
+    """Process all that is available now, from where the checkpoint left off."""
+    query = stream.writeStream.foreachBatch(hook).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def run_throttle(spark: SparkSession, source_dir: str, work_dir: str, delay_seconds: int = REBUILD_DELAY_SECONDS,
-                 lateness_seconds: int = LATENESS_SECONDS, files_per_batch: int | None = None,
-                 on_windows=None) -> DataFrame:
-    """Process every available save file (``availableNow``) and return the schedule so far.
+                 lateness_seconds: int = LATENESS_SECONDS, files_per_batch: int | None = None) -> DataFrame:
+    """Process every available save file and return the schedule so far: site_id, due_at, first_save, saves.
 
-    ``work_dir`` holds the stream checkpoint and the throttle state; calling
-    again after a stop resumes where the checkpoint left off.
+    ``work_dir`` holds the checkpoints, the stamped saves and the emitted windows; calling again
+    after a stop at any point resumes there.  Every batch overwrites its own folder when Spark
+    runs it again, so no window is lost or repeated.
     """
-    state = f"{work_dir.rstrip('/')}/state"
-    handler = ThrottleState(state, delay_seconds, lateness_seconds, on_windows)
-    query = (save_stream(spark, source_dir, files_per_batch).writeStream
-             .foreachBatch(handler)
-             .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return schedule_so_far(spark, state, delay_seconds)
+    checkpoint_dir(spark)
+    ship_library()
+    work = work_dir.rstrip("/")
+    # Batches count from 0: these stand for the time before, and let every table be read from the start.
+    for name, start in (("marks", spark.range(1).select(F.lit(None).cast("bigint").alias("max_t"))),
+                        ("saves", spark.createDataFrame([], STAMPED)), ("windows", spark.createDataFrame([], WINDOW))):
+        start.coalesce(1).write.mode("ignore").parquet(f"{work}/{name}/batch=-1")
+    with _rocksdb(spark):
+        _run(without_redeliveries(save_stream(spark, source_dir, files_per_batch), lateness_seconds), Stamping(work, lateness_seconds), f"{work}/stamping")
+        stamped = spark.readStream.schema(STAMPED).option("recursiveFileLookup", "true").parquet(f"{work}/saves")
+        windows = (stamped.select("site_id", "ts", F.unix_micros("ts").alias("t"))
+                   .withWatermark("ts", f"{lateness_seconds + 1} seconds").groupBy("site_id")
+                   .transformWithState(SiteThrottle(delay_seconds * _MICROS), "site_id bigint, t bigint, saves bigint", "append", "EventTime"))
+        _run(windows.select("site_id", F.timestamp_micros(F.col("t") + delay_seconds * _MICROS).alias("due_at"),
+                            F.timestamp_micros("t").alias("first_save"), "saves"),
+             lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{work}/windows/batch={batch_id}"), f"{work}/waiting")
+    return schedule_so_far(spark, work, delay_seconds)
+
+
+def closed_windows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The windows that can't change any more."""
+    return spark.read.schema(WINDOW).option("recursiveFileLookup", "true").parquet(f"{work_dir.rstrip('/')}/windows")
+
+
+def open_windows(spark: SparkSession, work_dir: str, delay_seconds: int = REBUILD_DELAY_SECONDS) -> DataFrame:
+    """The windows that the saves in the state store form now."""
+    state = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{work_dir.rstrip('/')}/waiting")
+    waiting = state.select(F.col("key.site_id"), F.monotonically_increasing_id().alias("event_id"),
+                           F.timestamp_micros("list_element.t").alias("ts"))
+    return throttle_windows(cut_lineage(waiting), delay_seconds)
+
+
+def schedule_so_far(spark: SparkSession, work_dir: str, delay_seconds: int = REBUILD_DELAY_SECONDS) -> DataFrame:
+    """All windows of the saves seen so far, closed or not."""
+    return closed_windows(spark, work_dir).unionByName(open_windows(spark, work_dir, delay_seconds))

@@ -33,12 +33,12 @@ def test_publish_then_read_back(spark, golden_dir):
     build = SitemapBuild(ContentTables(spark, golden_dir), AS_OF)
     manifest = build_sitemaps(build, root).collect()
     assert len(manifest) == 1 and manifest[0]["entries"] == len(EXPECTED)
-    path = manifest[0]["path"]
-    with open(path, "rb") as plain, gzip.open(manifest[0]["gz_path"], "rb") as packed:
+    path = os.path.join(root, manifest[0]["path"])
+    with open(path, "rb") as plain, gzip.open(os.path.join(root, manifest[0]["gz_path"]), "rb") as packed:
         data = plain.read()
         assert data == packed.read()
     assert data.startswith(b'<?xml version="1.0" encoding="UTF-8"?>') and data.endswith(b"</urlset>")
-    assert not any(name.endswith(".staging") for name in os.listdir(os.path.dirname(path)))
+    assert sorted(os.listdir(root)) == ["_manifest", "sitemaps"]
     report = sitemap_report(spark, [path]).collect()
     got = sorted((r["loc"][len(HOME):], r["lastmod"].isoformat(), r["frequency"], str(r["priority"]))
                  for r in report)
@@ -50,10 +50,10 @@ def test_rebuild_gives_identical_bytes(spark, golden_dir):
     root = tempfile.mkdtemp(prefix="crawlmap-golden-twice-")
     build = SitemapBuild(ContentTables(spark, golden_dir), AS_OF)
     first = build_sitemaps(build, root).collect()[0]
-    with open(first["gz_path"], "rb") as f:
+    with open(os.path.join(root, first["gz_path"]), "rb") as f:
         before = f.read()
     second = build_sitemaps(SitemapBuild(ContentTables(spark, golden_dir), AS_OF), root).collect()[0]
-    with open(second["gz_path"], "rb") as f:
+    with open(os.path.join(root, second["gz_path"]), "rb") as f:
         assert f.read() == before
 
 
@@ -62,11 +62,13 @@ def test_large_site_gets_shards_and_an_index(spark, golden_dir):
     build = SitemapBuild(ContentTables(spark, golden_dir), AS_OF)
     manifest = build_sitemaps(build, root, shard_size=5).collect()[0]
     assert manifest["entries"] == len(EXPECTED)
-    folder = os.path.dirname(manifest["path"])
+    path = os.path.join(root, manifest["path"])
+    folder = os.path.dirname(path)
     shards = sorted(n for n in os.listdir(folder) if n.startswith("sitemap-") and n.endswith(".xml"))
     assert shards == [f"sitemap-{n}.xml" for n in range(1, 6)]
-    with open(manifest["path"]) as index:
+    with open(path) as index:
         text = index.read()
     assert text.count("<sitemap>") == 5 and f"{HOME}/sitemap-5.xml" in text
-    rows = sitemap_report(spark, [os.path.join(folder, n) for n in shards]).collect()
-    assert sorted(r["loc"][len(HOME):] for r in rows) == sorted(e[0] for e in EXPECTED)
+    for name in ("sitemap.xml", "sitemap.xml.gz"):
+        rows = sitemap_report(spark, root, name).collect()
+        assert sorted(r["loc"][len(HOME):] for r in rows) == sorted(e[0] for e in EXPECTED)

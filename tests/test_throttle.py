@@ -2,14 +2,16 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlmap.sources.tables import SCHEMAS, ContentTables
 from crawlmap.streaming.saves import late_saves, rebuild_schedule, relevant_saves, throttle_windows
-from crawlmap.streaming.throttle import run_throttle
+from crawlmap.streaming.throttle import Stamping, closed_windows, run_throttle
 
 T0 = dt.datetime(2026, 6, 1, 12, 0, 0)
 
@@ -94,3 +96,59 @@ def test_stream_equals_batch_across_restart(spark, sf001):
     expected = throttle_windows(relevant_saves(t.save_events).join(late, "event_id", "left_anti"))
     cols = ["site_id", "due_at", "first_save", "saves"]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def _brute_schedule(events, lateness=3600):
+    """Windows of the relevant saves that are not late, one event after the other."""
+    high, kept, seen = None, [], set()
+    for event in sorted(events, key=lambda e: e[0]):
+        event_id, site, ts, _, revision, can_edit, status, password = event
+        if event_id in seen:
+            continue
+        seen.add(event_id)
+        late = high is not None and ts < high - dt.timedelta(seconds=lateness)
+        if not late and not revision and can_edit and status in ("publish", "trash") and not password:
+            kept.append((site, ts, event_id))
+        high = ts if high is None else max(high, ts)
+    return _fold(kept)
+
+
+def test_stops_at_any_point_change_nothing(spark, monkeypatch):
+    """Made-up saves in seven files; the job is stopped inside a batch of each query, then goes on."""
+    rng = random.Random(3)
+    events, now = [], 0
+    for event_id in range(1, 351):
+        now += rng.choice([1, 20, 90, 400])
+        lag = rng.choice([0, 0, 0, 0, 30, 700, 3599, 3600, 3601, 9000])
+        events.append(_event(event_id, rng.choice([1, 1, 1, 2, 3]), now - lag, status=rng.choice(["publish", "trash", "draft"])))
+    source, work = tempfile.mkdtemp(prefix="crawlmap-saves-"), tempfile.mkdtemp(prefix="crawlmap-throttle-")
+    assert run_throttle(spark, source, work).count() == 0
+
+    def arrive(k):
+        part = events[50 * k:50 * (k + 1)] + events[max(0, 50 * k - 3):50 * k]  # the last rows of the file before come again
+        _drop_file(spark.createDataFrame(part, SCHEMAS["save_events"]), source, f"part{k}")
+
+    for k in range(4):
+        arrive(k)
+    stamp = Stamping.__call__
+
+    def stopped(self, batch, batch_id):
+        stamp(self, batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped after writing, before the batch counts")
+
+    monkeypatch.setattr(Stamping, "__call__", stopped)
+    with pytest.raises(Exception, match="stopped after writing"):
+        run_throttle(spark, source, work, files_per_batch=1)
+    monkeypatch.setattr(Stamping, "__call__", stamp)
+    columns = ["site_id", "due_at", "first_save", "saves"]
+    found = run_throttle(spark, source, work, files_per_batch=1).select(*columns).collect()
+    assert len(found) == len(set(found)) and {tuple(r) for r in found} == _brute_schedule(events[:200])
+    closed = {tuple(r) for r in closed_windows(spark, work).collect()}
+    assert closed
+
+    for k in range(4, 7):
+        arrive(k)
+    found = run_throttle(spark, source, work).select(*columns).collect()
+    assert len(found) == len(set(found)) and {tuple(r) for r in found} == _brute_schedule(events)
+    assert closed < {tuple(r) for r in closed_windows(spark, work).collect()}

@@ -1,6 +1,8 @@
 """Boundary cases of settings, exclusion lists, labels, escaping, running scans and trees."""
 
+import datetime as dt
 import random
+import tempfile
 from collections import defaultdict
 from decimal import Decimal
 
@@ -44,6 +46,30 @@ def test_frequency_thresholds(spark):
     assert got == ["yearly", "yearly", "yearly", "weekly", "daily", "daily", "hourly", "Weekly", " 7", "daily"]
 
 
+def test_numbers_of_any_length_have_a_label(spark):
+    raw = {"123456789012345678": "yearly", "-" + "9" * 30: "daily", "9" * 60: "yearly", "0" * 60 + "7": "weekly", "5\n": "5\n", "+3.50004": "daily",
+           "3.50005": "weekly", "3.5000499999999999999999999": "daily", "3." + "9" * 60: "weekly", "-0." + "0" * 50 + "1": "daily", "1e5": "1e5",
+           "7.": "7.", ".5": ".5", "٣": "٣"}
+    df = spark.createDataFrame([(v,) for v in raw], "v string")
+    assert {r[0]: r[1] for r in df.select("v", label_raw_frequency(F.col("v"))).collect()} == raw
+
+
+def test_no_extra_link_ends_a_build(spark):
+    """Made-up links with numbers that fit no column, and a row where all but the site is missing."""
+    from crawlmap.plans.entries import SitemapBuild
+    from crawlmap.sources.tables import ContentTables, SCHEMAS
+    from golden import AS_OF, write_tables
+    build = SitemapBuild(ContentTables(spark, write_tables(spark, tempfile.mkdtemp(prefix="crawlmap-extra-"))), AS_OF)
+    day = dt.date(2024, 6, 1)
+    links = [(1, " http://x/1 ", day, "9" * 40, 1e25, "p"), (1, "http://x/2", None, "-1", float("nan"), "p"), (1, None, None, None, None, None),
+             (1, "http://x/3", None, "Hourly", 1.25, "p"), (1, "http://x/4", None, "", float("-inf"), "p"), (1, "http://x/4", None, "", 9.96, "p"),
+             (2, "http://other", None, "daily", 0.5, "p")]
+    rows = build.extra_entries(spark.createDataFrame(links, SCHEMAS["extra_links"])).collect()
+    assert sorted(((r.loc or "", r.lastmod, r.changefreq, r.priority) for r in rows), key=str) == sorted([
+        (" http://x/1 ", day, "yearly", None), ("http://x/2", None, "daily", None), ("", None, "yearly", None),
+        ("http://x/3", None, "Hourly", Decimal("1.3")), ("http://x/4", None, "yearly", None), ("http://x/4", None, "yearly", None)], key=str)
+
+
 def test_escaping_and_encoding(spark):
     df = spark.createDataFrame([('https://x.example/?a=1&b="é"<i>\'',)], "loc string")
     row = df.select(xml_escape(F.col("loc")).alias("x"), form_encode(F.lit("a b*c~d.e")).alias("f")).first()
