@@ -6,12 +6,14 @@ sixteen 64-bit words: bit counts of two packed signatures, corrected for chance
 estimate the similarity, and only pairs that could reach the threshold (5 standard errors
 below it or better) are confirmed on their full sets.
 
-Large groups of copies stay cheap.  Texts with equal sets are one class from the start.  In
-each band every class is first compared with a few central members only; the components
-these links form are contracted, and the remaining comparisons are only those between
-different components of a band.  So no link between different texts is lost (a pair at the
-threshold misses all bands with a probability below 1e-5), yet pairs inside a group that is
-already connected are never made.
+Large groups of copies stay cheap.  Texts with equal sets are one class from the start.  The
+member that shares most bands with others is the centre of a band, and every other member is
+compared with it.  That comparison keeps the shingles in which the two differ; any two members
+then differ in as many shingles as these short lists do, so their exact similarity follows without
+their texts.  Only pairs between different components need it, and only the few pairs whose
+band has a centre too far away from them are confirmed on full texts.  So no link between
+different texts is lost (a pair at the threshold misses all bands with a probability below 1e-5),
+and the pairs that are written grow with the rows, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -34,8 +36,10 @@ MINIMA, BAND_MINIMA, BANDS = 512, 6, 42
 _random = np.random.default_rng(20260701)
 _FACTORS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None] | np.uint32(1)
 _MASKS = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)[:, None]
-#: Each quarter of the band keys picks its central members in another order of the ids.
-_HUB_ORDERS = [0, 0x2AAAAAAAAAAAAAAA, 0x0F0F0F0F0F0F0F0F, 0x33CC33CC33CC33CC]
+#: Members are compared with a centre down to this much below the threshold.
+CENTRE_PERCENT = 15
+#: Rows of one key in a task; a key with more is dealt out over several.
+KEY_ROWS, HEAVY_KEYS = 1000, 4096
 _SKETCH = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, signature array<bigint>, bands array<bigint>"
 
 
@@ -99,23 +103,73 @@ def _could_link(a: str, b: str, percent: int) -> Column:
             & (estimated_similarity(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= percent / 100 - margin))
 
 
-def _confirm_batches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _spread(many: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on ``key`` with a part number, so that no task gets all rows of a common key.
+
+    Keys with more than ``KEY_ROWS`` rows and a 4,096th of all rows are listed in a broadcast table
+    of at most 4,096 rows; the rows of ``few`` are repeated for each part of such a key.
+    """
+    most = F.lit(max(KEY_ROWS, many.count() / HEAVY_KEYS))
+    heavy = F.broadcast(many.groupBy(key).agg(F.ceil(F.count("*") / most).alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = many.join(heavy, key, "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).drop("parts")
+    repeated = few.join(heavy, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("parts")
+    return dealt, repeated, [key, "part"]
+
+
+def _similar(a: int, b: int, shared: int, percent: int) -> bool:
+    return shared > 0 and 100 * shared >= percent * (a + b - shared)
+
+
+def _compare_batches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        linked, differing = [], []
         for a, b in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared) and shared > 0)
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            apart = np.setxor1d(a, b, assume_unique=True)
+            linked.append(_similar(len(a), len(b), (len(a) + len(b) - len(apart)) // 2, percent))
+            differing.append(apart.view(np.int64))
+        offsets = np.concatenate([[0], np.cumsum([len(part) for part in differing])]).astype(np.int32)
+        values = np.concatenate([np.zeros(0, np.int64), *differing])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.ListArray.from_arrays(offsets, values)],
+                                         ["doc_id", "centre", "linked", "differing"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are as similar as ``percent``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(docs.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi"), "candidate-texts")
-    sides = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .select("a", "b", "text_a", "text_b"))
-    return sides.mapInArrow(lambda batches: _confirm_batches(batches, width, percent), "a bigint, b bigint").distinct()
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Exact comparison of the pairs (doc_id, centre): linked, and the shingles that only one of them has.
+
+    Where an id has several texts, any of them may link it; ``near`` then is false, as its
+    differences are not those of one text.
+    """
+    centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")).join(pairs.select("centre").distinct(), "centre", "left_semi")
+    many, few, key = _spread(pairs, centres, "centre")
+    return (many.join(texts, "doc_id").join(few, key).select("doc_id", "centre", "text", "centre_text")
+            .mapInArrow(lambda batches: _compare_batches(batches, width, percent),
+                        "doc_id bigint, centre bigint, linked boolean, differing array<bigint>")
+            .groupBy("doc_id", "centre").agg(F.max("linked").alias("linked"), F.min("differing").alias("differing"), F.max("differing").alias("most"))
+            .select("doc_id", "centre", "linked", "differing", (F.col("differing") == F.col("most")).alias("near")))
+
+
+def _links_around_centres(compared: DataFrame, sizes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links between components among the members of each centre, from their differences to it alone."""
+    members = (compared.where("near").select("doc_id", "centre", "differing").join(sizes, "doc_id").join(parts, "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    members = staged(members, "members")
+    main = (members.groupBy("centre", "component").agg(F.count("*").alias("n"))
+            .groupBy("centre").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components")).where("components > 1"))
+    mixed = members.join(main.select("centre", "main"), "centre")
+    many, few, key = _spread(mixed, mixed.where("component <> main").select(
+        "centre", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "differing", "component")]), "centre")
+    total = F.col("n_shingles") + F.col("other_n_shingles")
+    lengths = F.size("differing"), F.size("other_differing")
+
+    def near(apart):
+        return 100 * (total - apart) >= percent * (total + apart)
+
+    apart = lengths[0] + lengths[1] - 2 * F.size(F.array_intersect("differing", "other_differing"))
+    found = many.join(few, key).where(
+        (F.col("component") != F.col("other_component")) & ((F.col("component") == F.col("main")) | (F.col("doc_id") > F.col("other_doc_id")))
+        & near(F.abs(lengths[0] - lengths[1])) & near(apart))
+    return found.groupBy(F.col("other_doc_id").alias("a"), "component").agg(F.min("doc_id").alias("b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -136,34 +190,45 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
                                ["doc_id", *digest], "left_semi")
                     .select("doc_id", "n_shingles", "signature", "bands"), "class-sketches")
 
-    order = F.get(F.array(*map(F.lit, _HUB_ORDERS)), F.pmod("bucket", F.lit(4)).cast("int"))
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = (buckets.groupBy("bucket").agg(F.min(F.col("doc_id").bitwiseXOR(order)).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("bucket", F.col("hub").bitwiseXOR(order).alias("hub")))
-    shared = staged(buckets.join(hubs, "bucket"), "shared-bands")
-    spokes = shared.where("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "shared-bands")
+    # The original of many edited copies agrees with each of them more often than they do with each other.
+    popular = shared.groupBy("doc_id").agg(F.sum("n").alias("popularity"))
+    centres = (shared.join(popular, "doc_id").groupBy("bucket").agg(F.max(F.struct("popularity", (-F.col("doc_id")).alias("id"))).alias("top"))
+               .select("bucket", (-F.col("top.id")).alias("centre")))
+    shared = staged(shared.join(centres, "bucket").select("bucket", "doc_id", "centre"), "centred-bands")
     sized = firsts.select("doc_id", "n_shingles", "signature")
-    tried = staged(spokes.join(sized.alias("x"), F.col("a") == F.col("x.doc_id"))
-                   .join(sized.alias("y"), F.col("b") == F.col("y.doc_id"))
-                   .where(_could_link("x", "y", percent)).select("a", "b"), "central-pairs")
-    parts = connected_components(_confirmed(tried, docs, width, percent))
-
-    placed = staged(shared.select("bucket", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-             .groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
-             .where("parts > 1").select("bucket", "main"))
-    rows = staged(placed.join(mixed, "bucket").join(firsts, "doc_id"), "mixed-bands")
-    x, y = rows.where("component <> main").alias("x"), rows.alias("y")
+    pairs = staged(shared.where("doc_id <> centre").select("doc_id", "centre").distinct().join(sized.alias("x"), "doc_id")
+                   .join(sized.alias("y"), F.col("centre") == F.col("y.doc_id"))
+                   .where(_could_link("x", "y", max(1, percent - CENTRE_PERCENT))).select("x.doc_id", "centre"), "central-pairs")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        ids = chosen.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
+        return staged(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+
+    compared = staged(_compared(pairs, texts_of(pairs), width, percent), "compared")
+    parts = staged(connected_components(compared.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))
+                   .withColumnRenamed("node", "doc_id"), "parts")
+    around = _links_around_centres(compared, firsts.select("doc_id", "n_shingles"), parts, percent)
+
+    placed = staged(shared.join(parts, "doc_id", "left").join(compared.select("doc_id", "centre", "near"), ["doc_id", "centre"], "left")
+                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+                            F.coalesce("near", F.col("doc_id") == F.col("centre")).alias("near")), "placed")
+    far = placed.groupBy("bucket").agg(F.bool_and("near").alias("all_near"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = staged(placed.join(far.where("NOT all_near AND low < high").select("bucket"), "bucket").join(firsts, "doc_id"), "far-members")
+    x, y = rows.where("NOT near").alias("x"), rows.alias("y")
     earlier = F.slice("x.bands", F.lit(1), F.array_position("x.bands", F.col("x.bucket")).cast("int") - 1)
     across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+                    & (F.col("y.near") | (F.col("x.doc_id") < F.col("y.doc_id")))
                     & _could_link("x", "y", percent)
                     & ~F.arrays_overlap(earlier, F.col("y.bands")))
-    rest = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "cross-pairs")
-    links = _confirmed(rest, docs, width, percent).unionByName(
-        parts.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")))
+    rest = staged(across.select(F.greatest("x.doc_id", "y.doc_id").alias("doc_id"), F.least("x.doc_id", "y.doc_id").alias("centre")).distinct(),
+                  "far-pairs")
+    links = (_compared(rest, texts_of(rest), width, percent).where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+             .unionByName(around)
+             .unionByName(parts.where("doc_id <> component").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     final = connected_components(links).withColumnRenamed("node", "first_id")
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
