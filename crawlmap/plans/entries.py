@@ -25,7 +25,7 @@ from crawlmap.functions.frequency import (PRIORITY_TYPE, SECTION_RANK, frequency
 from crawlmap.functions.text import day
 from crawlmap.operators import eligibility, revisions, stats, terms, trees, urls
 from crawlmap.sources import settings as cfg
-from crawlmap.session import broadcast_if_small, cut_lineage
+from crawlmap.session import broadcast_if_small, clustered, cut_lineage
 from crawlmap.sources.tables import ContentTables
 
 ENTRY_COLUMNS = ["site_id", "section", "item_key", "page_no", "loc", "lastmod", "changefreq", "priority"]
@@ -77,13 +77,12 @@ class SitemapBuild:
     # ---- shared inputs ---------------------------------------------------
     @cached_property
     def posts(self) -> DataFrame:
-        """De-duplicated posts, materialised once per build.
+        """De-duplicated posts, written once per build and clustered by (site_id, id).
 
-        Every section reads posts; checkpointing the typed, unique rows
-        replaces a dedupe shuffle per use with one, and the checkpoint keeps
-        its (site_id, id) hash partitioning for the joins on that key.
+        Every section reads posts: each then takes the columns it needs, and joins on that key
+        need no shuffle.
         """
-        return cut_lineage(self.t.posts)
+        return clustered(self.t.posts, "site_id", "id")
 
     # ---- per-site frames -------------------------------------------------
     @cached_property
@@ -115,16 +114,16 @@ class SitemapBuild:
     # they are materialised once per build rather than re-derived per section.
     @cached_property
     def public(self) -> DataFrame:
-        return cut_lineage(eligibility.public_content(self.posts, self.t.post_types))
+        return clustered(eligibility.public_content(self.posts, self.t.post_types), "site_id", "id")
 
     @cached_property
     def eligible(self) -> DataFrame:
         items = self.public.join(self.listed.select("site_id"), "site_id", "left_semi")
-        return cut_lineage(eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles))
+        return clustered(eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles), "site_id", "id")
 
     @cached_property
     def cadence(self) -> DataFrame:
-        return cut_lineage(revisions.revision_cadence(self.public, self.posts, self.as_of))
+        return clustered(revisions.revision_cadence(self.public, self.posts, self.as_of), "site_id", "id")
 
     @cached_property
     def page_tree(self) -> DataFrame:

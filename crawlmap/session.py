@@ -112,3 +112,19 @@ def ship_library() -> None:
         cloudpickle.register_pickle_by_value(package)
     except ValueError:
         pass
+
+
+def clustered(df, *keys: str):
+    """Write ``df`` once as a columnar table bucketed and sorted by ``keys``, and return the table.
+
+    Later reads take only the columns and rows they need, and joins and groupings on the keys
+    start without a shuffle.  The files lie in the shared checkpoint folder, so a lost executor
+    costs only its running tasks; the table is known to this session alone.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"crawlmap_{uuid.uuid4().hex}"
+    # Dealing the rows out by the same hash first gives one file per bucket.
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", scratch_path(spark, name)).option("compression", "zstd").saveAsTable(name))
+    return spark.table(name)
