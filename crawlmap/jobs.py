@@ -135,15 +135,15 @@ def term_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
 
 
 def blog_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return stats.blog_stats(tables(spark, tables_dir).posts, as_of)
+    return stats.blog_stats(stats.daily_totals(tables(spark, tables_dir).posts), as_of)
 
 
 def author_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return stats.author_stats(tables(spark, tables_dir).posts, as_of)
+    return stats.author_stats(stats.daily_totals(tables(spark, tables_dir).posts), as_of)
 
 
 def archive_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return stats.archive_stats(tables(spark, tables_dir).posts, as_of)
+    return stats.archive_stats(stats.daily_totals(tables(spark, tables_dir).posts), as_of)
 
 
 def author_roster(spark: SparkSession, tables_dir: str) -> DataFrame:

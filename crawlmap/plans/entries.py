@@ -68,11 +68,12 @@ class SitemapBuild:
     """All sections of the sitemaps of every site in ``tables`` at ``as_of``."""
 
     def __init__(self, tables: ContentTables, as_of: str, page_size_overrides: DataFrame | None = None,
-                 rewrite: Callable[[Column], Column] | None = None):
+                 rewrite: Callable[[Column], Column] | None = None, totals: DataFrame | None = None):
         self.t = tables
         self.as_of = as_of
         self.overrides = page_size_overrides
         self.rewrite = rewrite
+        self.totals = totals
 
     # ---- shared inputs ---------------------------------------------------
     @cached_property
@@ -148,17 +149,22 @@ class SitemapBuild:
                                  self.t.post_types, self.primary_categories)
 
     # ---- statistics ------------------------------------------------------
+    @cached_property
+    def daily_totals(self) -> DataFrame:
+        """Posts per site, author and day: the stored table if one is given, else computed once per build."""
+        return self.totals if self.totals is not None else cut_lineage(stats.daily_totals(self.posts))
+
     @cached_property
     def blog_stats(self) -> DataFrame:
-        return stats.blog_stats(self.posts, self.as_of)
+        return stats.blog_stats(self.daily_totals, self.as_of)
 
     @cached_property
     def author_stats(self) -> DataFrame:
-        return stats.author_stats(self.posts, self.as_of)
+        return stats.author_stats(self.daily_totals, self.as_of)
 
     @cached_property
     def archive_stats(self) -> DataFrame:
-        return stats.archive_stats(self.posts, self.as_of)
+        return stats.archive_stats(self.daily_totals, self.as_of)
 
     @cached_property
     def term_stats(self) -> DataFrame:
