@@ -8,6 +8,8 @@ with parameters take them as keyword arguments with the documented defaults
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,9 @@ def drop_excluded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eligibility.drop_excluded(b.public, b.exclusions, b.roles).select("site_id", "id", "post_type")
 
 
-def custom_type_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+def custom_type_content(spark: SparkSession, tables_dir: str, exclude_types: tuple[str, ...] = ()) -> DataFrame:
     t = tables(spark, tables_dir)
-    return eligibility.custom_type_content(t.posts, t.post_types)
+    return eligibility.custom_type_content(t.posts, t.post_types, exclude_types)
 
 
 def page_children(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,8 +242,10 @@ def change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
                         label_raw_frequency(F.col("changefreq")).alias("changefreq"))
 
 
-def sitemap_entries(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return build(spark, tables_dir, as_of).sitemap_entries()
+def sitemap_entries(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, page_sizes: DataFrame | None = None,
+                    extension: Callable | None = None) -> DataFrame:
+    """Every entry of every listing site; ``page_sizes`` overrides listing page sizes, ``extension`` adds links."""
+    return build(spark, tables_dir, as_of, page_size_overrides=page_sizes, extension=extension).sitemap_entries()
 
 
 def rewrite_urls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, rewrite=https_rewrite) -> DataFrame:
@@ -346,6 +350,14 @@ def robots_directives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return robots(b.frame, upsert(b.t.published_files))
 
 
+def orphan_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published sitemap paths that no active site owns any more."""
+    from crawlmap.plans.publish import orphan_sitemaps as orphans
+    from crawlmap.plans.sitemaps import fallback_folders
+    t = tables(spark, tables_dir)
+    return orphans(t.published_files, cfg.site_gate(t.sites).where("active"), fallback_folders(t.sites))
+
+
 def rebuild_schedule(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
     from crawlmap.streaming.saves import rebuild_schedule as schedule
     return schedule(tables(spark, tables_dir).save_events, delay_seconds)

@@ -32,6 +32,8 @@ ENTRY_COLUMNS = ["site_id", "section", "item_key", "page_no", "loc", "lastmod",
 SORT_COLUMNS = ["_rank", "_a1", "_a2", "_s", "_b1"]
 INTERNAL_COLUMNS = ENTRY_COLUMNS + SORT_COLUMNS + ["_content", "_count"]
 
+EXTENSION = ["site_id", "loc", "lastmod", "changefreq", "priority"]
+
 LISTING_SECTIONS = ("blog", "categories", "tags", "authors", "years", "months", "days")
 
 
@@ -68,12 +70,14 @@ class SitemapBuild:
     """All sections of the sitemaps of every site in ``tables`` at ``as_of``."""
 
     def __init__(self, tables: ContentTables, as_of: str, page_size_overrides: DataFrame | None = None,
-                 rewrite: Callable[[Column], Column] | None = None, totals: DataFrame | None = None):
+                 rewrite: Callable[[Column], Column] | None = None, totals: DataFrame | None = None,
+                 extension: Callable | None = None):
         self.t = tables
         self.as_of = as_of
         self.overrides = page_size_overrides
         self.rewrite = rewrite
         self.totals = totals
+        self.extension = extension
 
     # ---- shared inputs ---------------------------------------------------
     @cached_property
@@ -326,7 +330,16 @@ class SitemapBuild:
             *SORT_COLUMNS, F.lit(False).alias("_content"), "_count")
 
     def extra_entries(self, extra_links: DataFrame | None = None) -> DataFrame:
+        """Links that other programs add: those of the table, then those of the caller's table function.
+
+        ``extension`` is a Python table function (``pyspark.sql.functions.udtf``) over the rows of one
+        listing site at a time, with columns site_id, base and home, which returns ``EXTENSION`` rows.
+        """
         links = extra_links if extra_links is not None else self.t.extra_links
+        if self.extension is not None:
+            sites = self.listed.select("site_id", "base", "home").repartition("site_id")
+            added = self.extension(sites.asTable().partitionBy("site_id"))
+            links = links.select(*EXTENSION).unionByName(added.select(*EXTENSION))
         rows = links.join(self.listed.select("site_id"), "site_id", "left_semi")
         # Priorities of 10 or more and NaN cannot be written as one decimal; they become null.
         prio = F.round(F.col("priority").try_cast("decimal(30,10)"), 1).try_cast(PRIORITY_TYPE)

@@ -10,6 +10,7 @@ from crawlmap.session import cut_lineage
 
 MAX_URL_LENGTH = 2048
 EXACT_BELOW = 1000
+SKETCH_LOG_SIZE = 16
 
 
 def section_frequency_summary(entries: DataFrame) -> DataFrame:
@@ -66,6 +67,31 @@ def sitemap_changes(old: DataFrame, new: DataFrame, sites: DataFrame) -> DataFra
             .select("site_id", "loc", "change"))
 
 
+def url_sketches(entries: DataFrame) -> DataFrame:
+    """A theta sketch of the distinct URLs of each site and section, half a megabyte at most.
+
+    Kept from each build, sketches tell how much two builds differ without the files of either.
+    """
+    return entries.groupBy("site_id", "section").agg(F.theta_sketch_agg("loc", SKETCH_LOG_SIZE).alias("urls"))
+
+
+def url_churn(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct URLs of two builds by their ``url_sketches``, and how many were added and removed between them.
+
+    Exact up to 65,536 URLs of a section; beyond, the error is below one percent of the larger side
+    in 95 of 100 cases.
+    """
+    both = old.select("site_id", "section", F.col("urls").alias("_old")).join(
+        new.select("site_id", "section", F.col("urls").alias("_new")), ["site_id", "section"], "full")
+
+    def count(sketch, missing=None):
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0) if missing is None else F.theta_sketch_estimate(missing), F.lit(0)).cast("double")
+
+    return both.select("site_id", "section", count("_old").alias("old_urls"), count("_new").alias("new_urls"),
+                       count(F.theta_difference("_new", "_old"), "_new").alias("added"),
+                       count(F.theta_difference("_old", "_new"), "_old").alias("removed"))
+
+
 def unused_exclusions(exclusions: DataFrame, posts: DataFrame) -> DataFrame:
     """Exclusion ids that match no non-revision content of their site."""
     ids = posts.where(F.col("post_type") != "revision").select("site_id", F.col("id").alias("post_id"))

@@ -201,6 +201,20 @@ def manifest_upsert(log: DataFrame, new: DataFrame | None = None) -> DataFrame:
             .select("site_id", "c.publish_id", "c.published_at", "c.path", "c.has_gzip", "publications"))
 
 
+def orphan_sitemaps(log: DataFrame, sites: DataFrame, folders: DataFrame) -> DataFrame:
+    """Published paths that no active site owns any more, for an operator to review; no file is touched.
+
+    ``sites`` are the active sites and ``folders`` their current output folders.  ``moved`` means
+    that a site which published at the path is still active, ``inactive`` that none is.
+    """
+    current = folders.select(F.concat("folder", F.lit("/sitemap.xml")).alias("path"))
+    active = sites.select("site_id", F.lit(True).alias("active"))
+    return (log.where("succeeded").join(current, "path", "left_anti").join(active, "site_id", "left").groupBy("path")
+            .agg(F.when(F.bool_or(F.coalesce("active", F.lit(False))), F.lit("moved")).otherwise(F.lit("inactive")).alias("reason"),
+                 F.max("published_at").alias("last_published"), F.bool_or(F.coalesce("has_gzip", F.lit(False))).alias("has_gzip"),
+                 F.sort_array(F.collect_set("site_id")).alias("site_ids")))
+
+
 def sitemap_url(home, has_gzip):
     return F.concat(base_url(home), F.lit("/"),
                     F.when(has_gzip, F.lit("sitemap.xml.gz")).otherwise(F.lit("sitemap.xml")))
