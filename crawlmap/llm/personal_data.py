@@ -6,7 +6,8 @@ written with "(at)" or in other scripts, and any digits grouped like a number.
 score them by format and context.  They learn from the confirmed personal data of the corpus, also
 as it would look in other forms (a phone number without its country code, an address with
 "(at)").  A candidate outside the fixed formats is a counter-example only if its form is none of
-these; the others may be personal or not and teach nothing, however many there are.  Features take few values each, so the corpus is counted into a
+these, or if the words before it name something else, as in "part no." or "invoice"; the others may
+be personal or not and teach nothing, however many there are.  Features take few values each, so the corpus is counted into a
 table of feature combinations of fixed maximal size, and the trees are fitted to those counts.
 A threshold per generator, set where at least ``PRECISION`` of the candidates above it are
 confirmed, selects what is added.
@@ -47,6 +48,10 @@ ROUNDS, RATE = 40, 0.3
 FEATURES = ["generator", "n_digits", "n_gaps", "n_dots", "lead", "before", "after", "context", "figure"]
 #: Words shortly before a span that tell what it is.
 CONTEXTS = ["mail|contact|write to", "phone|tel|call|fax|mobile", "card|visa|credit|account"]
+#: Words right before a number that say it counts or names a thing; they have the context number after ``CONTEXTS``.
+THINGS = (r"(?i)\b(?:article|batch|case|catalog(?:ue)?|code|id|invoice|isbn|issn|item|lot|model|order|page|part|patent|product|reference|ref|"
+          r"serial|size|sku|ticket|total|tracking|version|no|nr|number)s?\W*(?:(?:no|nr|number|id|code)\W*)?$")
+THING = len(CONTEXTS) + 1
 #: Digits grouped as a date, a span of years or thousands.
 FIGURE = (r"^(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9](?![0-9])|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}(?![0-9])"
           r"|(?:19|20)[0-9]{2}\x20?[/-]\x20?(?:19|20)[0-9]{2}$|[0-9]{1,3}(?:\.[0-9]{3})+$)")
@@ -110,7 +115,7 @@ def _sign_class(sign: Column) -> Column:
 
 def _features(span: Column, generator: int) -> list[Column]:
     body, digits = span["body"], _digits(span["body"])
-    context = F.lit(0)
+    context = F.when(span["before"].rlike(THINGS), THING).otherwise(0)
     for no, words in enumerate(CONTEXTS, 1):
         context = F.when(span["before"].rlike(f"(?i)(?:{words})"), no).otherwise(context)
     if generator == 0:  # written-out signs count as the signs; only a domain that ends in letters has dots
@@ -184,24 +189,25 @@ def _best_split(x: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int
 def _examples(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature combinations with their numbers of examples and of personal ones, from counted (*FEATURES, n_code, total, personal)."""
     good: Counter = Counter()
+    bad: Counter = Counter()
     forms = set()
     for *features, n_code, _, personal in rows:
         generator, n_digits, _, _, _, before, after, context, _ = features
         good[tuple(features)] += personal
-        if personal and generator == 1 and n_code:
+        if personal and generator == 1 and n_code and context != THING:
             for length in (n_digits - n_code, n_digits - n_code + 1):  # the second with a leading 0
                 for form in NATIONAL:
                     good[(1, length, *form, before, after, context, 0)] += personal
+                    bad[(1, length, *form, before, after, THING, 0)] += personal
                     forms.add((1, length, *form, 0))
                 for digits in (1, 2):  # plain digits are a phone number only where a word says so
                     good[(digits, length, 0, 0, 0, before, after, 2, 0)] += personal
                     forms.add((digits, length, 0, 0, 0, 2))
-    bad: Counter = Counter()
     for *features, _, total, personal in rows:
         generator, n_digits, n_gaps, n_dots, lead, _, _, context, figure = features
         plain = generator > 0 and not n_gaps and not n_dots and not lead
         form = (generator, n_digits, n_gaps, n_dots, lead, context if plain else figure)
-        if form not in forms and not (generator == 0 and n_dots):
+        if generator > 0 and context == THING or form not in forms and not (generator == 0 and n_dots):
             bad[tuple(features)] += total - personal
     keys = sorted(key for key in good | bad if good[key] + bad[key])
     personal = np.array([good[key] for key in keys], float)

@@ -153,6 +153,21 @@ def test_personal_data_in_other_forms(spark):
     assert clean[-len(plain) * 20:] == texts[-len(plain) * 20:]
 
 
+@pytest.mark.parametrize("others", [600, 5])
+def test_numbers_of_things_stay(spark, others):
+    """Made-up phone numbers, and numbers of the same form whose words name a thing; few or many of them."""
+    rng = random.Random(others)
+    number = lambda: f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    texts = [f"{prose(rng, 4)} {rng.choice(['call', 'phone:', 'my number is'])} +1 {number()} {prose(rng, 4)}" for _ in range(60)]
+    things = ["spare part no. {} fits the pump", "see invoice {} of May", "Order number: {} was sent", "serial {}", "ref. {}, page 2"]
+    texts += [rng.choice(things).format(number()) for _ in range(others)]
+    phones = [f"{rng.choice(['call me at', 'tel.', 'phone no.', 'Fax'])} {number()} today" for _ in range(40)]
+    clean = [r.text for r in personal_data.redact(spark.createDataFrame(list(enumerate(texts + phones)), "doc_id int, text string"))
+             .orderBy("doc_id").collect()]
+    assert clean[60:60 + others] == texts[60:]
+    assert all("[phone]" in text and not re.search("[0-9]", text) for text in clean[:60] + clean[-40:])
+
+
 def test_mix_meets_every_target(docs, nothing):
     mix = mixing.mix_sources(docs).collect()
     assert len(mix) == docs.count() and sorted(map(str, mix)) == sorted(map(str, mixing.mix_sources(docs).collect()))
