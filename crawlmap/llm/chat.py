@@ -12,6 +12,7 @@ fix the role at every cut, and each block is then repaired on its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -29,6 +30,8 @@ NEXT = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 MERGE, RELABEL, INSERT = 1, 2, 3
 BLOCK_TURNS = 512
 OPEN, CLOSE = "<|im_start|>{role}\n", "<|im_end|>\n"
+#: What would open or close a turn inside a text, and how it is written instead.
+MARKER, HARMLESS = re.compile(r"<\|(im_start|im_end)\|>"), r"<| \1 |>"
 _FAR = 10**9
 
 
@@ -107,7 +110,7 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         first, last, out = block[0]["_first"], block[0]["_last"], []
         for row, (role, action, inserted) in zip(block, repair([role_number(r["role"]) for r in block], first, last)):
-            text = row["text"] or ""
+            text = MARKER.sub(HARMLESS, row["text"] or "")
             if action == "merge":
                 piece = "\n\n" + text
             else:
@@ -130,7 +133,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     text is its ``rendered`` values in order of position.  Turns come in order of turn, nulls
     first, then role and text.  Unknown and missing roles may become any role at little cost; null
     texts are empty; turns without conv_id form one conversation; repeated rows are turns of
-    their own.
+    their own.  Turn markers inside a text are written with spaces, so no text can open or close
+    a turn.
     """
     ship_library()
     lowest = -(2**63)
