@@ -90,7 +90,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
 
     ``mix_words`` is a document's size but for the one at its source's cut, of which only so
     many words belong to the mix; its text stays whole.  Rows are told apart by doc_id, source and
-    text, so those without doc_id take part like all others.
+    text, so those without doc_id take part like all others.  Columns of these two names, as an
+    earlier mix leaves them, are replaced.
     """
     groups = staged(_mix(docs, weights, most_epochs, 0).groupBy(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("key").alias("_key")).agg(
@@ -103,7 +104,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
     def repeated(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
         words_taken = F.least("_size", F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size"))
-        return rows.select(*(docs[c] for c in docs.columns), F.col("_epoch").alias("mix_epoch"), words_taken.alias("mix_words"))
+        return rows.select(*(docs[c] for c in docs.columns if c not in ("mix_epoch", "mix_words")), F.col("_epoch").alias("mix_epoch"), words_taken.alias("mix_words"))
 
     # Equal rows are neighbours in key order, so at most one group of them a source lies across its cut.
     whole = F.floor(F.col("_least") / F.col("_size")) * F.col("_size")

@@ -171,7 +171,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
-    """``docs`` with the probability of good quality of each whole text; null and empty texts get a score too."""
+    """``docs`` with the probability of good quality of each whole text; null and empty texts get a score too.
+
+    The probability is in column ``output``; one of that name is replaced.
+    """
     ship_library()
 
     @F.pandas_udf("double")

@@ -32,7 +32,7 @@ CONTEXT = (LENGTH - ANCHOR) // 2
 #: Symbols by which a merge refines its interleaving at once; it divides LENGTH.
 STEP = 5
 SHARD_BYTES, BATCH_BYTES = 1 << 15, 1 << 16
-_SEGMENT = "doc_id bigint, anchor bigint, bytes_hash bigint, before int, after int, start bigint, end bigint"
+_SEGMENT = "doc_id bigint, version bigint, anchor bigint, bytes_hash bigint, before int, after int, start bigint, end bigint"
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,9 +58,9 @@ def segments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[n
 
 
 def _segment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "anchor", "bytes_hash", "before", "after", "start", "end"]
+    names = ["doc_id", "version", "anchor", "bytes_hash", "before", "after", "start", "end"]
     for batch in batches:
-        for row0, data, offsets in text_slices(batch.column(1)):
+        for row0, data, offsets in text_slices(batch.column(2)):
             sums = prefix_sums(data)
             first, last, anchor = segments(data, offsets, sums)
             end = last + LENGTH
@@ -70,7 +70,7 @@ def _segment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             after = range_hashes(sums, anchor, np.minimum(high, end)).astype(np.uint32).view(np.int32)
             columns = [range_hashes(sums, anchor, anchor + ANCHOR).view(np.int64), range_hashes(sums, first, end).view(np.int64)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(row0 + row)), *map(pa.array, columns), pa.array(before, mask=low < first),
+                *(batch.column(k).take(pa.array(row0 + row)) for k in (0, 1)), *map(pa.array, columns), pa.array(before, mask=low < first),
                 pa.array(after, mask=high > end), pa.array(first - offsets[row]), pa.array(end - offsets[row])], names)
 
 
@@ -152,13 +152,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def spans() -> pa.RecordBatch:
-        again, out, at = repeated_strings([row[3] for row in held]), [], 0
-        for _, doc_id, start, part in held:
+        again, out, at = repeated_strings([row[4] for row in held]), [], 0
+        for _, doc_id, version, start, part in held:
             hits = np.flatnonzero(again[at:at + len(part)])
             at += len(part)
             for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else ():
-                out.append((doc_id, start + int(run[0]), start + int(run[-1]) + LENGTH))
-        return pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(3)], ["doc_id", "start", "end"])
+                out.append((doc_id, version, start + int(run[0]), start + int(run[-1]) + LENGTH))
+        return pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(4)], ["doc_id", "version", "start", "end"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -166,18 +166,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield spans()
                 held, size = [], 0
             held.append(row)
-            size += len(row[3])
+            size += len(row[4])
     if held:
         yield spans()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            numbers = [pa.array([s["anchor"] for s in wanted], pa.int64()), pa.array([doc_id] * len(wanted), pa.int64()),
+        for doc_id, version, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            numbers = [pa.array([s["anchor"] for s in wanted], pa.int64()), *(pa.array([key] * len(wanted), pa.int64()) for key in (doc_id, version)),
                        pa.array([s["start"] for s in wanted], pa.int64())]
             parts = pa.array([text[s["start"]:s["end"]] for s in wanted], pa.binary())
-            yield pa.RecordBatch.from_arrays([*numbers, parts], ["anchor", "doc_id", "start", "part"])
+            yield pa.RecordBatch.from_arrays([*numbers, parts], ["anchor", "doc_id", "version", "start", "part"])
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,33 +202,35 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """docs(doc_id, text) without repeated passages: doc_id, n_bytes, n_removed, n_spans and the bytes kept.
 
     Texts count as UTF-8 bytes; null and empty texts have none.  Earlier means a smaller doc_id, or
-    the same one and an earlier place.  Rows without doc_id are neither compared nor cut; rows
-    that repeat a doc_id count as one document and are not copies of each other.
+    the same one and an earlier place.  Rows without doc_id are neither compared nor cut.  Equal
+    rows of one doc_id count as one document; different texts of one doc_id are compared like
+    documents, in the order of their hashes.
     """
     ship_library()
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     cut = staged(texts.where("doc_id IS NOT NULL").mapInArrow(
         _segment_batches, _SEGMENT), "segments")
     common = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     repeated = staged(cut.join(common, "anchor"), "repeated-anchors")
     drop_staged(cut)
     firsts = staged(repeated.groupBy("anchor", "bytes_hash").agg(
-        F.min(F.struct("doc_id", "start", "end", "before", "after")).alias("first")), "first-segments")
+        F.min(F.struct("doc_id", "version", "start", "end", "before", "after")).alias("first")), "first-segments")
     copies = repeated.join(firsts, ["anchor", "bytes_hash"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).select("doc_id", "start", "end")
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("version") != F.col("first.version")) | (F.col("start") != F.col("first.start"))
+    ).select("doc_id", "version", "start", "end")
     around = firsts.select("anchor", "first", F.explode(F.array("first.before", "first.after")).alias("context")).where("context IS NOT NULL")
     varied = around.groupBy("anchor", "context").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "context")
-    wanted = around.join(varied, ["anchor", "context"]).select("anchor", "first").distinct().groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+    wanted = around.join(varied, ["anchor", "context"]).select("anchor", "first").distinct().groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), F.col("first.end").alias("end"))).alias("segments"))
-    parts = texts.join(wanted, "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("text"), "segments").mapInArrow(
-        _cut_out, "anchor bigint, doc_id bigint, start bigint, part binary")
+    parts = texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", F.encode("text", "UTF-8").alias("text"), "segments").mapInArrow(
+        _cut_out, "anchor bigint, doc_id bigint, version bigint, start bigint, part binary")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: comparing costs more than its bytes suggest
-    compared = parts.distinct().repartition(tasks, "anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
-        _compare, "doc_id bigint, start bigint, end bigint")
-    spans = staged(copies.unionByName(compared).distinct().groupBy("doc_id").agg(
+    compared = parts.distinct().repartition(tasks, "anchor").sortWithinPartitions("anchor", "doc_id", "version", "start").mapInArrow(
+        _compare, "doc_id bigint, version bigint, start bigint, end bigint")
+    spans = staged(copies.unionByName(compared).distinct().groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     drop_staged(repeated, firsts)
-    return texts.join(spans, "doc_id", "left").select("doc_id", F.encode("text", "UTF-8").alias("text"), "spans").mapInArrow(
+    return texts.join(spans, ["doc_id", "version"], "left").select("doc_id", F.encode("text", "UTF-8").alias("text"), "spans").mapInArrow(
         _removed, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
