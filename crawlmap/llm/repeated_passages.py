@@ -207,7 +207,11 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     documents, in the order of their hashes.
     """
     ship_library()
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    # Only ids that occur more than once need the hash; elsewhere a constant takes no room in the tables below.
+    several = staged(texts.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id IS NOT NULL AND rows > 1"), "repeated-ids")
+    texts = texts.join(several, "doc_id", "left").select(
+        "doc_id", F.when(F.col("rows") > 1, F.xxhash64("text")).otherwise(0).alias("version"), "text")
     cut = staged(texts.where("doc_id IS NOT NULL").mapInArrow(
         _segment_batches, _SEGMENT), "segments")
     common = cut.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
