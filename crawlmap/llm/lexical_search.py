@@ -6,9 +6,10 @@ with a term, L terms in all, n terms in this one).  That is an inner product of
 weighted vector with the query's set of terms.
 
 Documents are reduced to the terms that some query has.  Every task arranges them, 4,096 at a
-time, in a ball tree: a node knows the mean of its documents and the distance of the farthest one,
-so no document in it can score above ``mean * query + radius * sqrt(terms of the query)``.  Each
-query opens nodes from the highest bound down and stops below its current last place; leaves are
+time, in a ball tree: a node knows the mean of its documents and, for each of 1,024 groups of terms, the distance of the farthest
+one, so no document in it can score above ``mean * query`` plus, for every group, ``radius *
+sqrt(terms of the query in the group)``.  One radius for all terms would count words that the
+query doesn't have.  Each query opens nodes from the highest bound down and stops below its current last place; leaves are
 scored exactly.  Bounds are rounded up, so pruning never changes a result.
 
 Queries are handled in blocks of a bounded number of terms, each against all documents.  The
@@ -33,8 +34,9 @@ from crawlmap.llm.text_arrays import BYTE_CLASS, runs, text_slices
 from crawlmap.session import ship_library
 
 BLOCK_TERMS = 32_768
-TREE_DOCUMENTS, LEAF_DOCUMENTS = 4096, 64
+TREE_DOCUMENTS, LEAF_DOCUMENTS = 1024, 8
 FIRST_SHARE = 64
+GROUPS = 1024
 #: Terms are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 _TERM = np.isin(BYTE_CLASS, (1, 2)).astype(np.uint8)
 _FOUND = "item_id bigint, doc_id bigint, score bigint"
@@ -60,7 +62,7 @@ class Vectors(NamedTuple):
 
 class Node(NamedTuple):
     centroid: np.ndarray
-    radius: float
+    radii: np.ndarray
     docs: Vectors | None
     children: tuple[int, int] | None
 
@@ -71,14 +73,19 @@ def ball_tree(docs: Vectors, width: int) -> list[Node]:
 
     def grow(docs: Vectors) -> int:
         values = docs.values.astype(np.float64)
-        squares = np.add.reduceat(values * values, docs.starts[:-1])
         centroid = np.bincount(docs.terms, values, minlength=width) / len(docs.ids)
-        own = float(centroid @ centroid)
-        distances = squares - 2 * docs.times(centroid) + own
-        # The subtraction may lose about 1e-13 of its operands; the radius must not come out short.
-        radius = math.sqrt(max(0.0, float(distances.max())) + 1e-11 * (float(squares.max()) + own))
+        cells = np.repeat(np.arange(len(docs.ids)) * GROUPS, np.diff(docs.starts)) + docs.terms % GROUPS
+
+        def grouped(products: np.ndarray) -> np.ndarray:
+            return np.bincount(cells, products, minlength=len(docs.ids) * GROUPS).reshape(-1, GROUPS)
+
+        squared, own = grouped(values * values), np.bincount(np.arange(width) % GROUPS, centroid * centroid, minlength=GROUPS)
+        apart = squared - 2 * grouped(values * centroid[docs.terms]) + own
+        # The subtraction may lose about 1e-13 of its operands; a radius must not come out short.
+        radii = np.sqrt(np.maximum(apart.max(axis=0), 0) + 1e-11 * (squared.max(axis=0) + own))
+        squares, distances = squared.sum(axis=1), apart.sum(axis=1)
         if len(docs.ids) <= LEAF_DOCUMENTS:
-            nodes.append(Node(centroid, radius, docs, None))
+            nodes.append(Node(centroid, radii, docs, None))
             return len(nodes) - 1
 
         def to_row(k: int) -> np.ndarray:
@@ -91,7 +98,7 @@ def ball_tree(docs: Vectors, width: int) -> list[Node]:
         side = near - to_row(int((squares + near).argmax()))
         order = np.argsort(side, kind="stable")
         children = grow(docs.take(order[:len(order) // 2])), grow(docs.take(order[len(order) // 2:]))
-        nodes.append(Node(centroid, radius, None, children))
+        nodes.append(Node(centroid, radii, None, children))
         return len(nodes) - 1
 
     grow(docs)
@@ -107,7 +114,7 @@ class Query(NamedTuple):
 
 def search_tree(nodes: list[Node], centroids: np.ndarray, radii: np.ndarray, query: Query, has: np.ndarray, top: int) -> None:
     """Add the tree's documents to ``query.best``, a heap of its ``top`` (score, -id) pairs so far."""
-    bounds = centroids[query.terms].sum(axis=0) + radii * math.sqrt(len(query.terms))
+    bounds = centroids[query.terms].sum(axis=0) + np.sqrt(np.bincount(query.terms % GROUPS, minlength=GROUPS)) @ radii
     bounds += 1 + bounds * 1e-9
     has[query.terms] = 1
     waiting = [(-bounds[-1], len(nodes) - 1)]
@@ -144,7 +151,7 @@ def _search_batches(batches: Iterator[pa.RecordBatch], queries: list[tuple], wei
                        np.concatenate([p.values for p in parts]))
         nodes = ball_tree(docs, len(weights))
         centroids = np.stack([node.centroid for node in nodes], axis=1)
-        radii = np.array([node.radius for node in nodes])
+        radii = np.stack([node.radii for node in nodes], axis=1)
         for query in queries:
             search_tree(nodes, centroids, radii, query, has, top)
 

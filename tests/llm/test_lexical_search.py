@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from crawlmap.llm.lexical_search import Query, Vectors, ball_tree, search_documents, search_tree
+from crawlmap.llm.lexical_search import GROUPS, Query, Vectors, ball_tree, search_documents, search_tree
 
 UPPER = {k: k + 32 for k in range(0x41, 0x5B)}
 
@@ -77,9 +77,10 @@ def test_bounds_hold_for_every_document_below_a_node():
                 dense = np.zeros(width)
                 entries = slice(part.starts[row], part.starts[row + 1])
                 dense[part.terms[entries]] = part.values[entries]
-                assert np.linalg.norm(dense - node.centroid) <= node.radius
+                apart = np.bincount(np.arange(width) % GROUPS, (dense - node.centroid) ** 2, minlength=GROUPS)
+                assert (np.sqrt(apart) <= node.radii).all()
     assert sorted(i for leaf in below[len(nodes) - 1] for i in nodes[leaf].docs.ids) == list(range(700))
     query = Query(1, rows[0], 0, [])
-    search_tree(nodes, np.stack([n.centroid for n in nodes], axis=1), np.array([n.radius for n in nodes]), query, np.zeros(width, np.int64), 5)
+    search_tree(nodes, np.stack([n.centroid for n in nodes], axis=1), np.stack([n.radii for n in nodes], axis=1), query, np.zeros(width, np.int64), 5)
     has = np.isin(np.arange(width), rows[0]).astype(np.int64)
     assert sorted(score for score, _ in query.best) == sorted(docs.times(has))[-5:]
