@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crawlmap.sources.tables import SCHEMAS, ContentTables
 from crawlmap.streaming.saves import late_saves, rebuild_schedule, relevant_saves, throttle_windows
-from crawlmap.streaming.throttle import Stamping, closed_windows, run_throttle
+from crawlmap.streaming.throttle import Stamping, closed_windows, run_throttle, save_stream
 
 T0 = dt.datetime(2026, 6, 1, 12, 0, 0)
 
@@ -152,3 +152,16 @@ def test_stops_at_any_point_change_nothing(spark, monkeypatch):
     found = run_throttle(spark, source, work).select(*columns).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == _brute_schedule(events)
     assert closed < {tuple(r) for r in closed_windows(spark, work).collect()}
+
+
+def test_memory_of_redeliveries_levels_off(spark):
+    """Made-up saves an hour and a half apart: ids are forgotten once they are an hour old, copies within it are dropped."""
+    source, out = tempfile.mkdtemp(prefix="crawlmap-saves-"), tempfile.mkdtemp(prefix="crawlmap-relevant-")
+    for k in range(5):
+        rows = [_event(10 * k + n, 1, 5400 * k + n) for n in range(10)]
+        _drop_file(spark.createDataFrame(rows + rows[:3], SCHEMAS["save_events"]), source, f"part{k}")
+    stream = relevant_saves(save_stream(spark, source, files_per_batch=1))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start(f"{out}/rows")
+    query.awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(f"{out}/rows").collect()) == list(range(50))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 10
