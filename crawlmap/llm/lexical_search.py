@@ -5,12 +5,13 @@ Score of a document: for every distinct term of the query, its weight ``floor(10
 with a term, L terms in all, n terms in this one).  That is an inner product of the document's
 weighted vector with the query's set of terms.
 
-Documents are reduced to the terms that some query has.  Every task arranges them, 4,096 at a
-time, in a ball tree: a node knows the mean of its documents and, for each of 1,024 groups of terms, the distance of the farthest
-one, so no document in it can score above ``mean * query`` plus, for every group, ``radius *
-sqrt(terms of the query in the group)``.  One radius for all terms would count words that the
-query doesn't have.  Each query opens nodes from the highest bound down and stops below its current last place; leaves are
-scored exactly.  Bounds are rounded up, so pruning never changes a result.
+Documents are reduced to the terms that some query has.  Every task arranges them, 1,024 at a
+time, in a ball tree: a node knows the mean of its documents and, for each of 1,024 groups of
+terms, the distance of the farthest one.  So no document in it can score above ``mean * query``
+plus, for every group, ``radius * sqrt(terms of the query in the group)``.  (One radius for all
+terms would count words that the query doesn't have.)  Each query opens nodes from the highest
+bound down and stops below its current last place; leaves are scored exactly.  Bounds are rounded
+up, so pruning never changes a result.
 
 Queries are handled in blocks of a bounded number of terms, each against all documents.  The
 scores that documents of a small share reach are known before the others are searched: a document
