@@ -89,10 +89,13 @@ def eligible_content(public: DataFrame, postmeta: DataFrame, exclusions: DataFra
 
 def custom_type_content(posts: DataFrame, post_types: DataFrame, exclude_types=()) -> DataFrame:
     """Public items of every public, non-built-in type, with the type's registration order."""
-    return (posts.where(is_published())
-            .join(custom_types(post_types, exclude_types).drop("rewrite_slug"),
-                  ["site_id", "post_type"])
-            .select("site_id", "id", "post_type", "type_order"))
+    return with_type_order(posts.where(is_published()), post_types, exclude_types).select("site_id", "id", "post_type", "type_order")
+
+
+def with_type_order(items: DataFrame, post_types: DataFrame, exclude_types=()) -> DataFrame:
+    """The items of public, non-built-in types, each with its type's registration order."""
+    return (items.join(custom_types(post_types, exclude_types).drop("rewrite_slug"), ["site_id", "post_type"])
+            .select(*items.columns, "type_order"))
 
 
 def page_children(posts: DataFrame) -> DataFrame:
@@ -109,10 +112,15 @@ def page_children(posts: DataFrame) -> DataFrame:
 
 def page_priority(public: DataFrame, posts: DataFrame) -> DataFrame:
     """0.4 for root pages or pages with a published child page, 0.8 for nested leaves."""
+    return with_priority(public, posts).select("site_id", "id", "has_children", "priority")
+
+
+def with_priority(items: DataFrame, posts: DataFrame) -> DataFrame:
+    """The pages among ``items``, each with its priority and whether it has a published child page."""
     children = page_children(posts).select("site_id", "id", "has_children")
-    return (public.where(F.col("post_type") == "page")
+    return (items.where(F.col("post_type") == "page")
             .join(children, ["site_id", "id"], "left")
-            .select("site_id", "id",
+            .select(*items.columns,
                     F.coalesce(F.col("has_children"), F.lit(False)).alias("has_children"),
                     F.when((F.col("post_parent") == 0) | F.coalesce(F.col("has_children"), F.lit(False)),
                            F.lit("0.4")).otherwise(F.lit("0.8")).cast("decimal(2,1)").alias("priority")))

@@ -31,8 +31,16 @@ def recent_revisions(posts: DataFrame, as_of: str) -> DataFrame:
             .distinct())
 
 
+CADENCE_COLUMNS = ["revision_days", "interval_days", "lastmod", "changefreq"]
+
+
 def revision_cadence(public: DataFrame, posts: DataFrame, as_of: str) -> DataFrame:
-    """Per public item: revision days counted, days per change, last change day, label.
+    """Per public item: revision days counted, days per change, last change day, label."""
+    return with_cadence(public, posts, as_of).select("site_id", "id", *CADENCE_COLUMNS)
+
+
+def with_cadence(items: DataFrame, posts: DataFrame, as_of: str) -> DataFrame:
+    """``items`` with the ``CADENCE_COLUMNS`` that their revisions among ``posts`` give.
 
     Revision days are reduced to one count per item before the join, so an
     item with thousands of revisions still contributes one row.
@@ -41,8 +49,8 @@ def revision_cadence(public: DataFrame, posts: DataFrame, as_of: str) -> DataFra
               .groupBy("site_id", F.col("post_id").alias("id"))
               .agg(F.count("*").alias("revision_days")))
     age = F.datediff(F.lit(as_of).cast("date"), day(F.col("post_date")))
-    return (public.join(counts, ["site_id", "id"], "left")
-            .select("site_id", "id",
+    return (items.join(counts, ["site_id", "id"], "left")
+            .select(*items.columns,
                     F.coalesce(F.col("revision_days"), F.lit(0)).cast("bigint").alias("revision_days"),
                     days_per_change(age, F.col("revision_days")).alias("interval_days"),
                     day(F.col("post_modified")).alias("lastmod"))

@@ -14,8 +14,11 @@ one task; when one site holds a third of all rows that task becomes the job.
 4. join the offsets back, broadcasting them only when their counted size is
    below a bound, and combine.
 
-The scanned partitions are checkpointed before step 3 so both uses read the
-same range boundaries even if a task is re-run.
+The scanned partitions are written before step 3 so both uses read the same
+range boundaries even if a task is re-run.
+
+``number_rows`` is the special case that counts rows.  A row's place within its
+partition is all that step 2 needs then, so no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlmap.session import cut_lineage, ship_library
+from crawlmap.session import cut_lineage, ship_library, stored
 
 BROADCAST_OFFSET_ROWS = 2_000_000
 _SENTINEL = np.iinfo(np.int64).min
@@ -90,6 +93,40 @@ def _scan_batches(batches, group_cols, value_col, op, inclusive, out_col):
         yield out
 
 
+def _sorted_slices(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
+def _before(group_cols: list[str]):
+    """A group's earlier slices."""
+    window = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    return window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _broadcast_offsets(offsets: DataFrame) -> DataFrame:
+    offsets = cut_lineage(offsets)
+    return F.broadcast(offsets) if offsets.count() <= BROADCAST_OFFSET_ROWS else offsets
+
+
+def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str], out_col: str = "seq",
+                keep: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Number each group's rows 1, 2, ... in order; ``keep`` names the other columns to return (default: all)."""
+    keep = df.columns if keep is None else keep
+    # The id holds the partition in its upper bits and the row's place there in the lower 33.
+    placed = stored(_sorted_slices(df, [*group_cols, *order_cols], partitions)
+                    .select(*keep, F.monotonically_increasing_id().alias("_place")))
+    pid = F.shiftright("_place", 33)
+    slices = placed.groupBy(*group_cols, pid.alias("_pid")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    earlier = F.coalesce(F.sum("_rows").over(_before(group_cols)), F.lit(0))
+    offsets = _broadcast_offsets(slices.select(*[F.col(c).alias(f"_of_{c}") for c in group_cols], "_pid",
+                                               (earlier - F.col("_first") + 1).alias("_offset")))
+    same = pid == F.col("_pid")
+    for c in group_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return placed.join(offsets, same).select(*keep, (F.col("_place") + F.col("_offset")).alias(out_col))
+
+
 def prefix_scan(df: DataFrame, group_cols: list[str], order_cols: list, value_col: str | None = None,
                 op: str = "sum", out_col: str = "seq", inclusive: bool = True,
                 partitions: int | None = None) -> DataFrame:
@@ -99,11 +136,10 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order_cols: list, value_co
     add nothing.  With ``inclusive=False`` each row sees only earlier rows
     (null for a group's first row under ``max``).
     """
-    spark = df.sparkSession
+    if value_col is None and op == "sum" and inclusive:
+        return number_rows(df, group_cols, order_cols, out_col, partitions=partitions)
     ship_library()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) if isinstance(c, str) else c for c in group_cols + list(order_cols)]
-    parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    parts = _sorted_slices(df, [*group_cols, *order_cols], partitions)
     schema = T.StructType(df.schema.fields + [
         T.StructField("_pid", T.IntegerType()), T.StructField("_part", T.LongType()),
         T.StructField(out_col, T.LongType())])
@@ -112,13 +148,8 @@ def prefix_scan(df: DataFrame, group_cols: list[str], order_cols: list, value_co
 
     agg = F.sum("_part") if op == "sum" else F.max(F.when(F.col("_part") != _SENTINEL, F.col("_part")))
     totals = scanned.groupBy(*group_cols, "_pid").agg(agg.alias("_total"))
-    before = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()) \
-        .orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_pid",
-                            (F.sum("_total") if op == "sum" else F.max("_total")).over(before).alias("_offset"))
-    offsets = cut_lineage(offsets)
-    if offsets.count() <= BROADCAST_OFFSET_ROWS:
-        offsets = F.broadcast(offsets)
+    offsets = _broadcast_offsets(totals.select(
+        *group_cols, "_pid", (F.sum("_total") if op == "sum" else F.max("_total")).over(_before(group_cols)).alias("_offset")))
     joined = scanned.join(offsets, group_cols + ["_pid"], "left")
     if op == "sum":
         value = F.col(out_col) + F.coalesce(F.col("_offset"), F.lit(0))

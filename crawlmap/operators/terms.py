@@ -32,47 +32,43 @@ def public_posts(posts: DataFrame) -> DataFrame:
                        & (F.coalesce(F.col("post_password"), F.lit("")) == ""))
 
 
-def term_membership(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame,
-                    with_dates: bool = False) -> DataFrame:
+def term_membership(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame) -> DataFrame:
     """Distinct direct links (site_id, taxonomy, term_id, post_id) of public posts to terms."""
-    cols = ["site_id", F.col("id").alias("post_id")]
-    if with_dates:
-        cols += ["post_date", "post_modified"]
-    linked = linked_terms(public_posts(posts).select(*cols), term_relationships, term_taxonomy)
-    out = ["site_id", "taxonomy", "term_id", "post_id"] + (["post_date", "post_modified"] if with_dates else [])
-    return linked.select(*out).dropDuplicates(["site_id", "taxonomy", "term_id", "post_id"])
+    linked = linked_terms(public_posts(posts).select("site_id", F.col("id").alias("post_id")), term_relationships, term_taxonomy)
+    return linked.select("site_id", "taxonomy", "term_id", "post_id").distinct()
 
 
-def term_stats(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame,
-               as_of: str) -> DataFrame:
-    """Per term with members: count, last change day and days per post.
+def term_totals(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame) -> DataFrame:
+    """Per term that a published post (any password) links to: its public posts, their last change and first day.
 
     Categories take their last change from publication days, tags from
     modification days.
     """
-    members = term_membership(posts, term_relationships, term_taxonomy, with_dates=True)
-    changed = F.when(F.col("taxonomy") == "category", day(F.col("post_date"))) \
-        .otherwise(day(F.col("post_modified")))
-    stats = (members.groupBy("site_id", "taxonomy", "term_id")
-             .agg(F.count("*").alias("num_posts"), F.max(changed).alias("lastmod"),
-                  F.min(day(F.col("post_date"))).alias("_first")))
-    age = F.datediff(F.lit(as_of).cast("date"), F.col("_first"))
-    return stats.select("site_id", "taxonomy", "term_id", "num_posts", "lastmod",
-                        days_per_change(age, F.col("num_posts")).alias("interval_days"))
-
-
-def active_terms(posts: DataFrame, term_relationships: DataFrame, term_taxonomy: DataFrame,
-                 terms: DataFrame, sites: DataFrame, category_tree: DataFrame) -> DataFrame:
-    """Terms that are not empty: used directly, or (categories) through a descendant.
-
-    A term is used when a published post (any password) links to it.  Every
-    category on the upward walk of a used category is active.  The site's
-    main category is left out.
+    published = posts.where((F.col("post_type") == "post") & (F.col("post_status") == "publish")).select(
+        "site_id", F.col("id").alias("post_id"), (F.coalesce(F.col("post_password"), F.lit("")) == "").alias("_public"),
+        day(F.col("post_date")).alias("_published"), day(F.col("post_modified")).alias("_modified"))
+    members = (linked_terms(published, term_relationships, term_taxonomy)
+               .dropDuplicates(["site_id", "taxonomy", "term_id", "post_id"]))
+    changed = F.when(F.col("taxonomy") == "category", F.col("_published")).otherwise(F.col("_modified"))
+    return members.groupBy("site_id", "taxonomy", "term_id").agg(
+        F.count(F.when(F.col("_public"), 1)).alias("num_posts"), F.max(F.when(F.col("_public"), changed)).alias("lastmod"),
+        F.min(F.when(F.col("_public"), F.col("_published"))).alias("first_day"))
+
+
+def term_stats(totals: DataFrame, as_of: str) -> DataFrame:
+    """Per term with public posts, from ``term_totals``: count, last change day and days per post."""
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("first_day"))
+    return totals.where("num_posts > 0").select("site_id", "taxonomy", "term_id", "num_posts", "lastmod",
+                                                days_per_change(age, F.col("num_posts")).alias("interval_days"))
+
+
+def active_terms(totals: DataFrame, terms: DataFrame, sites: DataFrame, category_tree: DataFrame) -> DataFrame:
+    """Terms that are not empty: used directly (in ``term_totals``), or (categories) through a descendant.
+
+    Every category on the upward walk of a used category is active.  The
+    site's main category is left out.
     """
-    published = (posts.where((F.col("post_type") == "post") & (F.col("post_status") == "publish"))
-                 .select("site_id", F.col("id").alias("post_id")))
-    used = linked_terms(published, term_relationships, term_taxonomy) \
-        .select("site_id", "taxonomy", "term_id").distinct()
+    used = totals.select("site_id", "taxonomy", "term_id")
     tags = used.where(F.col("taxonomy") == "post_tag")
     cats = (used.where(F.col("taxonomy") == "category")
             .join(category_tree.select("site_id", F.col("id").alias("term_id"), "ancestors"),

@@ -55,38 +55,38 @@ def _site_url_parts(frame: DataFrame) -> DataFrame:
 
 
 def post_urls(items: DataFrame, frame: DataFrame, users: DataFrame, primary: DataFrame) -> DataFrame:
-    """URLs of posts from each site's template."""
+    """The posts among ``items``, each with its URL ``loc`` from its site's template."""
     authors = users.select("site_id", F.col("id").alias("post_author"), F.col("user_nicename").alias("_author"))
     cats = primary.select("site_id", F.col("post_id").alias("id"), F.col("path").alias("_category"))
     rows = (items.where(F.col("post_type") == "post")
             .join(_site_url_parts(frame), "site_id")
             .join(authors, ["site_id", "post_author"], "left")
             .join(cats, ["site_id", "id"], "left"))
-    return rows.select("site_id", "id", post_url(
+    return rows.select(*items.columns, post_url(
         {"base": F.col("base"), "permalink_structure": F.col("permalink_structure")},
         {"post_date": F.col("post_date"), "post_name": F.col("post_name"), "id": F.col("id"),
          "author": F.col("_author"), "category": F.col("_category")}).alias("loc"))
 
 
 def page_urls(items: DataFrame, frame: DataFrame, page_tree: DataFrame) -> DataFrame:
-    """URLs of pages from their slug paths; the static front page is the home URL."""
+    """The pages among ``items``, each with its URL ``loc`` from its slug path; the static front page is the home URL."""
     paths = page_tree.select("site_id", "id", F.col("path").alias("_page_path"))
     return (items.where(F.col("post_type") == "page")
             .join(_site_url_parts(frame), "site_id")
             .join(paths, ["site_id", "id"], "left")
-            .select("site_id", "id",
+            .select(*items.columns,
                     F.when(F.col("id") == F.col("front_page_id"), F.concat(F.col("base"), F.lit("/")))
                     .otherwise(listing_url(F.col("base"), F.col("_page_path"), F.col("slash")))
                     .alias("loc")))
 
 
 def custom_urls(items: DataFrame, frame: DataFrame, post_types: DataFrame) -> DataFrame:
-    """URLs of custom-type items: /<rewrite slug or type name>/<slug>."""
+    """The custom-type items among ``items``, each with its URL ``loc``: /<rewrite slug or type name>/<slug>."""
     slugs = post_types.select("site_id", "post_type", F.col("rewrite_slug").alias("_rewrite"))
     return (items.where(~F.col("post_type").isin("post", "page"))
             .join(_site_url_parts(frame), "site_id")
             .join(slugs, ["site_id", "post_type"], "left")
-            .select("site_id", "id",
+            .select(*items.columns,
                     listing_url(F.col("base"),
                                 F.concat(F.coalesce(F.col("_rewrite"), F.col("post_type")), F.lit("/"),
                                          F.col("post_name")),
@@ -98,7 +98,7 @@ def content_urls(public: DataFrame, frame: DataFrame, users: DataFrame, page_tre
     """Absolute URL of every public post, page and custom-type item."""
     return (post_urls(public, frame, users, primary)
             .unionByName(page_urls(public, frame, page_tree))
-            .unionByName(custom_urls(public, frame, post_types)))
+            .unionByName(custom_urls(public, frame, post_types)).select("site_id", "id", "loc"))
 
 
 def archive_path(grain: Column, period_start: Column) -> Column:
@@ -109,14 +109,17 @@ def archive_path(grain: Column, period_start: Column) -> Column:
 
 
 def listing_page_sizes(listings: DataFrame, frame: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
-    """Effective page size of each listing: own override, else section override, else the site's.
+    """Effective page size of each listing: own override, else section override, else the site's."""
+    return with_page_sizes(listings, frame, overrides).select("site_id", "section", "listing_key", "page_size")
 
-    ``listings`` has (site_id, section, listing_key); ``overrides`` has
-    (site_id, section, listing_key, page_size) where a null key covers the
-    whole section.
+
+def with_page_sizes(listings: DataFrame, frame: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """``listings``, with (site_id, section, listing_key) and any other columns, and each one's ``page_size``.
+
+    ``overrides`` has (site_id, section, listing_key, page_size) where a null
+    key covers the whole section.
     """
-    out = listings.select("site_id", "section", "listing_key").join(
-        frame.select("site_id", "posts_per_page"), "site_id")
+    out = listings.join(frame.select("site_id", "posts_per_page"), "site_id")
     if overrides is not None:
         own = overrides.where(F.col("listing_key").isNotNull()).select(
             "site_id", "section", "listing_key", F.col("page_size").alias("_own"))
@@ -125,5 +128,4 @@ def listing_page_sizes(listings: DataFrame, frame: DataFrame, overrides: DataFra
         out = (out.join(own, ["site_id", "section", "listing_key"], "left")
                .join(section, ["site_id", "section"], "left")
                .withColumn("posts_per_page", F.coalesce("_own", "_section", "posts_per_page")))
-    return out.select("site_id", "section", "listing_key",
-                      F.col("posts_per_page").cast("int").alias("page_size"))
+    return out.select(*listings.columns, F.col("posts_per_page").cast("int").alias("page_size"))

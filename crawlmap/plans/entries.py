@@ -115,16 +115,16 @@ class SitemapBuild:
         return self.frame.select("site_id", "front_page_id", "blog_page_id")
 
     # ---- items -----------------------------------------------------------
-    # Public items, eligible items and cadences are read by several sections each;
-    # they are materialised once per build rather than re-derived per section.
     @cached_property
     def public(self) -> DataFrame:
-        return clustered(eligibility.public_content(self.posts, self.t.post_types), "site_id", "id")
+        return eligibility.public_content(self.posts, self.t.post_types)
 
     @cached_property
     def eligible(self) -> DataFrame:
+        """Items that a sitemap lists, with their cadence, written once per build: all that their sections read of them."""
         items = self.public.join(self.listed.select("site_id"), "site_id", "left_semi")
-        return clustered(eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles), "site_id", "id")
+        items = eligibility.eligible_content(items, self.t.postmeta, self.exclusions, self.roles)
+        return clustered(revisions.with_cadence(items, self.posts, self.as_of), "site_id", "id")
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -147,9 +147,15 @@ class SitemapBuild:
         return terms.primary_categories(self.posts, self.t.term_relationships, self.t.term_taxonomy,
                                         self.category_paths, self.t.sites)
 
+    @cached_property
+    def url_authors(self) -> DataFrame:
+        """Users of the sites whose URL template names the author."""
+        sites = self.frame.where(F.col("permalink_structure").contains("%author%")).select("site_id")
+        return broadcast_if_small(self.t.site_users.select("site_id", "id", "user_nicename").join(sites, "site_id", "left_semi"))
+
     @cached_property
     def content_urls(self) -> DataFrame:
-        return urls.content_urls(self.public, self.frame, self.t.site_users, self.page_tree,
+        return urls.content_urls(self.public, self.frame, self.url_authors, self.page_tree,
                                  self.t.post_types, self.primary_categories)
 
     # ---- statistics ------------------------------------------------------
@@ -170,25 +176,34 @@ class SitemapBuild:
     def archive_stats(self) -> DataFrame:
         return stats.archive_stats(self.daily_totals, self.as_of)
 
+    @cached_property
+    def term_totals(self) -> DataFrame:
+        """Posts per category and tag, computed once per build."""
+        return cut_lineage(terms.term_totals(self.posts, self.t.term_relationships, self.t.term_taxonomy))
+
     @cached_property
     def term_stats(self) -> DataFrame:
-        return terms.term_stats(self.posts, self.t.term_relationships, self.t.term_taxonomy, self.as_of)
+        return terms.term_stats(self.term_totals, self.as_of)
 
     @cached_property
     def active_terms(self) -> DataFrame:
-        return terms.active_terms(self.posts, self.t.term_relationships, self.t.term_taxonomy,
-                                  self.t.terms, self.t.sites, self.category_tree)
+        return terms.active_terms(self.term_totals, self.t.terms, self.t.sites, self.category_tree)
 
     @cached_property
     def author_roster(self) -> DataFrame:
         return stats.author_roster(self.t.site_users, self.author_stats, self.frame)
 
     # ---- sections --------------------------------------------------------
+    @cached_property
+    def front_pages(self) -> DataFrame:
+        """Last change of each site's static front page."""
+        pages = self.roles.select("site_id", F.col("front_page_id").alias("id"))
+        return cut_lineage(self.posts.select("site_id", "id", "post_modified").join(pages, ["site_id", "id"], "left_semi")
+                           .select("site_id", F.col("id").alias("front_page_id"), day(F.col("post_modified")).alias("_front_mod")))
+
     def home_entries(self) -> DataFrame:
-        front = self.posts.select("site_id", F.col("id").alias("front_page_id"),
-                                    day(F.col("post_modified")).alias("_front_mod"))
         rows = (self.listed.where(F.col("front_page_id") != 0)
-                .join(front, ["site_id", "front_page_id"], "left"))
+                .join(self.front_pages, ["site_id", "front_page_id"], "left"))
         return _entry(rows, "home", F.lit("home"), F.concat(F.col("base"), F.lit("/")),
                       F.col("_front_mod"), F.lit("daily"), priority("0.8"))
 
@@ -210,42 +225,34 @@ class SitemapBuild:
                       frequency_label(F.col("interval_days")), priority("0.8"), content=at_page,
                       count=F.col("num_posts") + F.col("protected_posts"))
 
-    def _urls(self, section: str) -> DataFrame:
-        full = self.public.select("site_id", "id", "post_type", "post_author", "post_name", "post_date")
+    def _with_urls(self, items: DataFrame, section: str) -> DataFrame:
         if section == "pages":
-            return urls.page_urls(full, self.frame, self.page_tree)
+            return urls.page_urls(items, self.frame, self.page_tree)
         if section == "posts":
-            return urls.post_urls(full, self.frame, self.t.site_users, self.primary_categories)
-        return urls.custom_urls(full, self.frame, self.t.post_types)
+            return urls.post_urls(items, self.frame, self.url_authors, self.primary_categories)
+        return urls.custom_urls(items, self.frame, self.t.post_types)
 
     def _items(self, items: DataFrame, section: str, prio: Column | None, **sort) -> DataFrame:
-        rows = (items.join(self._urls(section), ["site_id", "id"])
-                .join(self.cadence.select("site_id", "id", "lastmod", "changefreq"), ["site_id", "id"]))
+        rows = self._with_urls(items, section)
         return _entry(rows, section, F.col("id"), F.col("loc"), F.col("lastmod"), F.col("changefreq"),
                       prio if prio is not None else F.col("priority"), content=True,
                       **{k: F.col(v) for k, v in sort.items()})
 
     def page_items(self) -> DataFrame:
-        pages = self.eligible.where(F.col("post_type") == "page").select(
-            "site_id", "id", F.col("post_parent").alias("sort_parent"))
-        prio = eligibility.page_priority(self.public, self.posts).select("site_id", "id", "priority")
-        return pages.join(prio, ["site_id", "id"])
+        return eligibility.with_priority(self.eligible, self.posts)
 
     def page_entries(self) -> DataFrame:
-        return self._items(self.page_items(), "pages", None, a1="sort_parent", a2="id")
+        return self._items(self.page_items(), "pages", None, a1="post_parent", a2="id")
 
     def post_items(self) -> DataFrame:
-        return self.eligible.where(F.col("post_type") == "post").select("site_id", "id", "post_parent")
+        return self.eligible.where(F.col("post_type") == "post")
 
     def post_entries(self) -> DataFrame:
         return self._items(self.post_items(), "posts", priority("0.6"), a1="post_parent", a2="id")
 
     def custom_items(self) -> DataFrame:
-        typed = eligibility.custom_type_content(self.posts, self.t.post_types)
         allowed = self.switched("inc_custom_posts").select("site_id")
-        return (self.eligible.join(allowed, "site_id", "left_semi")
-                .join(typed.select("site_id", "id", "type_order"), ["site_id", "id"])
-                .select("site_id", "id", "post_type", "type_order", "post_parent"))
+        return eligibility.with_type_order(self.eligible.join(allowed, "site_id", "left_semi"), self.t.post_types)
 
     def custom_post_entries(self) -> DataFrame:
         return self._items(self.custom_items(), "custom_types", priority("0.6"),
@@ -310,15 +317,14 @@ class SitemapBuild:
         """Every listing row (page 1) of the blog, term, author and archive sections."""
         return self.listing_rows.withColumnRenamed("item_key", "listing_key")
 
-    def page_sizes(self, listings: DataFrame | None = None) -> DataFrame:
-        listings = listings if listings is not None else self.listings()
-        return urls.listing_page_sizes(listings, self.frame, self.overrides)
+    def page_sizes(self) -> DataFrame:
+        return urls.listing_page_sizes(self.listings(), self.frame, self.overrides)
 
     def paginated_entries(self) -> DataFrame:
         """Pages 2..N of each listing on sites with paging on."""
         listings = self.listings().join(self.listed.where(F.col("paged")).select("site_id", "slash"),
                                         "site_id")
-        sized = listings.join(self.page_sizes(listings), ["site_id", "section", "listing_key"])
+        sized = urls.with_page_sizes(listings, self.frame, self.overrides)
         pages = F.ceil(F.col("_count") / F.col("page_size")).cast("int")
         extra = (sized.where((F.col("page_size") > 0) & (F.col("_count") > F.col("page_size")))
                  .withColumn("page_no", F.explode(F.sequence(F.lit(2), pages))))

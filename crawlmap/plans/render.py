@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmap.functions.text import xml_escape
-from crawlmap.operators.sequence import prefix_scan
+from crawlmap.operators.sequence import number_rows
+from crawlmap.session import broadcast_if_small, stored
 
 SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
 MOBILE_NS = "http://www.google.com/schemas/sitemap-mobile/1.0"
@@ -21,13 +22,15 @@ FOOTER_LINE = 2**62
 
 
 def ordered_entries(internal: DataFrame) -> DataFrame:
-    """Number each site's entries 1, 2, ... in document order (distributed, see ``prefix_scan``).
+    """Number each site's entries 1, 2, ... in document order (distributed, see ``number_rows``).
 
     Extra links with one URL are ordered by their values, so repeated builds agree.
     """
     order = ["_rank", "_a1", "_a2", "_s", "_b1", "page_no"]
     values = ["lastmod", "changefreq", "priority"]
-    numbered = prefix_scan(internal.select("site_id", "section", "loc", *values, *order), ["site_id"], order + values, out_col="seq")
+    columns = ["site_id", "section", "loc", *values]
+    # Spark reads its input twice to sort it across partitions: once to find their borders.
+    numbered = number_rows(stored(internal.select(*columns, *order)), ["site_id"], order + values, keep=columns)
     return numbered.select("site_id", "seq", "section", "loc", "lastmod", "changefreq", "priority")
 
 
@@ -106,9 +109,9 @@ def sitemap_documents(ordered: DataFrame, site_rows: DataFrame, shard_size: int
     newline after the closing tag.
     """
     sites = site_rows.select("site_id", "base", F.col("mobile_sitemap").alias("is_mobile"), "debug")
-    blocks = render_blocks(ordered.join(sites.select("site_id"), "site_id", "left_semi"),
-                           site_rows.select("site_id", "mobile_sitemap"))
-    shards = sitemap_shards(ordered, shard_size).select("site_id", "shard_no", "urls", "needs_index")
+    blocks = render_blocks(ordered, site_rows)
+    # One row per file at most, so that a site's entries need not meet in one task to be told their file.
+    shards = broadcast_if_small(sitemap_shards(ordered, shard_size).select("site_id", "shard_no", "urls", "needs_index"))
     files = (sites.join(shards, "site_id", "left")
              .withColumn("needs_index", F.coalesce(F.col("needs_index"), F.lit(False)))
              .withColumn("file_name", F.when(F.col("needs_index"),
@@ -119,8 +122,7 @@ def sitemap_documents(ordered: DataFrame, site_rows: DataFrame, shard_size: int
                            F.lit(0).cast("bigint").alias("urls"))
     footers = files.select("site_id", "file_name", F.lit(FOOTER_LINE).cast("bigint").alias("line_no"),
                            F.lit("</urlset>").alias("text"), F.lit(0).cast("bigint").alias("urls"))
-    body = (blocks.join(sites.select("site_id"), "site_id")
-            .join(shards.select("site_id", "needs_index").distinct(), "site_id")
+    body = (blocks.join(shards.where("shard_no = 1").select("site_id", "needs_index"), "site_id")
             .withColumn("shard_no", F.ceil(F.col("seq") / F.lit(shard_size)).cast("int"))
             .select("site_id",
                     F.when(F.col("needs_index"), F.concat(F.lit("sitemap-"), F.col("shard_no"), F.lit(".xml")))
