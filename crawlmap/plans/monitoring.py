@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmap.functions.text import home_host
-from crawlmap.session import cut_lineage
+from crawlmap.session import broadcast_if_small, cut_lineage, stored
 
 MAX_URL_LENGTH = 2048
 EXACT_BELOW = 1000
@@ -105,10 +105,10 @@ def entry_count_estimate(entries: DataFrame, relative_sd: float = 0.01) -> DataF
     sites, and only sites whose sketch says fewer than ``EXACT_BELOW`` (with a
     safety margin) get an exact distinct count.
     """
-    entries = cut_lineage(entries.select("site_id", "loc"))
-    sketch = entries.groupBy("site_id").agg(F.approx_count_distinct("loc", relative_sd).alias("_approx"))
+    entries = stored(entries.select("site_id", "loc"))
+    sketch = cut_lineage(entries.groupBy("site_id").agg(F.approx_count_distinct("loc", relative_sd).alias("_approx")))
     small = sketch.where(F.col("_approx") < EXACT_BELOW * 1.5).select("site_id")
-    exact = (entries.join(small, "site_id", "left_semi")
+    exact = (entries.join(broadcast_if_small(small), "site_id", "left_semi")
              .groupBy("site_id").agg(F.countDistinct("loc").alias("_exact")))
     return (sketch.join(exact, "site_id", "left")
             .select("site_id", F.when(F.col("_exact") < EXACT_BELOW, F.col("_exact"))

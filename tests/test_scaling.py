@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from crawlmap.plans.monitoring import entry_count_estimate
 from crawlmap.plans.render import sitemap_documents
 
 
@@ -22,3 +23,11 @@ def test_documents_join_entries_without_a_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert urls == {"sitemap.xml": 0, "sitemap-1.xml": 10, "sitemap-2.xml": 10, "sitemap-3.xml": 5}
+
+
+def test_estimate_sketches_entries_once(spark):
+    entries = spark.range(3000).selectExpr("IF(id < 40, 1L, 2L) AS site_id", "concat('http://x/', id % 2900) AS loc")
+    df = entry_count_estimate(entries)
+    assert "approx_count_distinct" not in _plan(df)
+    found = {r.site_id: r.estimate for r in df.collect()}
+    assert found[1] == 40 and abs(found[2] - 2900) < 145
