@@ -32,6 +32,10 @@ ENTRY_COLUMNS = ["site_id", "section", "item_key", "page_no", "loc", "lastmod",
 SORT_COLUMNS = ["_rank", "_a1", "_a2", "_s", "_b1"]
 INTERNAL_COLUMNS = ENTRY_COLUMNS + SORT_COLUMNS + ["_content", "_count"]
 
+#: Parts of a build that do not depend on its date.
+DATELESS = ("posts", "frame", "listed", "settings", "exclusions", "roles", "public", "page_tree", "category_tree", "category_paths",
+            "primary_categories", "url_authors", "content_urls", "daily_totals", "term_totals", "active_terms", "front_pages")
+
 EXTENSION = ["site_id", "loc", "lastmod", "changefreq", "priority"]
 
 LISTING_SECTIONS = ("blog", "categories", "tags", "authors", "years", "months", "days")
@@ -79,6 +83,12 @@ class SitemapBuild:
         self.totals = totals
         self.extension = extension
 
+    def at(self, as_of: str) -> SitemapBuild:
+        """The build of the same tables at another date; what this one has made that holds for any date is not made again."""
+        other = SitemapBuild(self.t, as_of, self.overrides, self.rewrite, self.totals, self.extension)
+        vars(other).update({name: made for name, made in vars(self).items() if name in DATELESS})
+        return other
+
     # ---- shared inputs ---------------------------------------------------
     @cached_property
     def posts(self) -> DataFrame:

@@ -41,9 +41,13 @@ def invalid_locations(ordered: DataFrame, sites: DataFrame) -> DataFrame:
             .select("site_id", "seq", "section", "loc", "reason"))
 
 
-def _first_per_loc(rows: DataFrame, order: str) -> DataFrame:
-    first = F.min_by(F.struct("lastmod", "changefreq", "priority"), F.col(order))
-    return rows.groupBy("site_id", "loc").agg(first.alias("v"))
+def _first_per_loc(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each URL's first entry on either side, null where a side lacks it; both sides meet in one shuffle and one sort."""
+    values = F.struct("lastmod", "changefreq", "priority").alias("v")
+    rows = old.select("site_id", "loc", F.col("place").alias("_old_place"), F.lit(None).cast("bigint").alias("_new_place"), values).unionByName(
+        new.select("site_id", "loc", F.lit(None).cast("bigint").alias("_old_place"), F.col("seq").alias("_new_place"), values))
+    return rows.repartition("site_id", "loc").groupBy("site_id", "loc").agg(
+        F.min_by("v", "_old_place").alias("_old"), F.min_by("v", "_new_place").alias("_new"))
 
 
 def sitemap_changes(old: DataFrame, new: DataFrame, sites: DataFrame) -> DataFrame:
@@ -52,16 +56,12 @@ def sitemap_changes(old: DataFrame, new: DataFrame, sites: DataFrame) -> DataFra
     ``old`` are ``published_entries``, ``new`` are ordered entries, and ``sites`` tells by
     ``mobile_sitemap`` whose files hold no frequency and priority to compare.
     """
-    a = _first_per_loc(old, "place").select("site_id", "loc", F.col("v").alias("_old")).alias("a")
-    b = _first_per_loc(new, "seq").select("site_id", "loc", F.col("v").alias("_new")).alias("b")
     same = F.col("_old.lastmod").eqNullSafe(F.col("_new.lastmod")) & (F.col("mobile_sitemap") | (
         F.col("_old.changefreq").eqNullSafe(F.col("_new.changefreq")) & F.col("_old.priority").eqNullSafe(F.col("_new.priority"))))
     change = (F.when(F.col("_old").isNull(), F.lit("added"))
               .when(F.col("_new").isNull(), F.lit("removed"))
               .when(~same, F.lit("changed")))
-    both = (F.col("a.site_id") == F.col("b.site_id")) & F.col("a.loc").eqNullSafe(F.col("b.loc"))
-    return (a.join(b, both, "full")
-            .select(F.coalesce("a.site_id", "b.site_id").alias("site_id"), F.coalesce("a.loc", "b.loc").alias("loc"), "_old", "_new")
+    return (_first_per_loc(old, new)
             .join(sites.select("site_id", "mobile_sitemap"), "site_id")
             .withColumn("change", change).where(F.col("change").isNotNull())
             .select("site_id", "loc", "change"))

@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from crawlmap.plans.entries import SitemapBuild
 from crawlmap.plans.monitoring import entry_count_estimate
-from crawlmap.plans.render import sitemap_documents
+from crawlmap.plans.render import ordered_entries, sitemap_documents
+from crawlmap.sources.tables import ContentTables
+from golden import AS_OF, EXPECTED, HOME, write_tables
 
 
 def _plan(df):
@@ -31,3 +34,12 @@ def test_estimate_sketches_entries_once(spark):
     assert "approx_count_distinct" not in _plan(df)
     found = {r.site_id: r.estimate for r in df.collect()}
     assert found[1] == 40 and abs(found[2] - 2900) < 145
+
+
+def test_builds_at_two_dates_share_what_has_no_date(spark, tmp_path):
+    old = SitemapBuild(ContentTables(spark, write_tables(spark, str(tmp_path))), "2024-06-01")
+    old.internal_entries()
+    new = old.at(AS_OF)
+    assert new.posts is old.posts and new.page_tree is old.page_tree and new.term_totals is old.term_totals
+    found = ordered_entries(new.internal_entries()).orderBy("seq").collect()
+    assert [(r["loc"][len(HOME):], str(r["lastmod"]), r["changefreq"], str(r["priority"])) for r in found] == EXPECTED
