@@ -22,7 +22,10 @@ import time
 import uuid
 import zlib
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +64,13 @@ class _FileWriter:
         self.zip = zlib.compressobj(9, zlib.DEFLATED, 31)
         self.empty = True
 
-    def add(self, texts: list[str]) -> None:
-        data = ("" if self.empty else "\n") + "\n".join(texts)
+    def add(self, lines: pa.Array) -> None:
+        """Append lines of text, joined in Arrow without a Python object for each."""
+        data = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_buffer()
+        for part in ([] if self.empty else [b"\n"]) + [data]:
+            self.plain.write(part)
+            self.gz.write(self.zip.compress(part))
         self.empty = False
-        self.plain.write(data.encode("utf-8"))
-        self.gz.write(self.zip.compress(data.encode("utf-8")))
 
     def close(self) -> None:
         self.gz.write(self.zip.flush())
@@ -84,18 +89,26 @@ def _stage_partition(batches, staging: str):
         writer.close()
         done.append((*key, posixpath.join(folder, f"{key[0]}-{key[2]}"), urls))
 
-    for pdf in batches:
-        for new, part in pdf.groupby(["site_id", "folder", "file_name"], sort=False):
+    for batch in batches:
+        names = [batch.column(name) for name in ("site_id", "folder", "file_name")]
+        codes = np.array([column.dictionary_encode().indices.to_numpy() for column in names])
+        starts = [0, *(np.flatnonzero((codes[:, 1:] != codes[:, :-1]).any(axis=0)) + 1)] if len(batch) else []
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            new = tuple(column[int(start)].as_py() for column in names)
             if new != key:
                 if writer:
                     finish()
                 key, urls = new, 0
                 writer = _FileWriter(fs, posixpath.join(folder, f"{key[0]}-{key[2]}"))
-            writer.add(part["text"].tolist())
-            urls += int(part["urls"].sum())
+            part = batch.slice(int(start), int(end - start))
+            writer.add(part.column("text"))
+            urls += pc.sum(part.column("urls")).as_py()
     if writer:
         finish()
-    yield pd.DataFrame(done, columns=["site_id", "folder", "file_name", "staged", "urls"])
+    columns = list(zip(*done)) or [()] * 5
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()))],
+        names=["site_id", "folder", "file_name", "staged", "urls"])
 
 
 def stage_documents(documents: DataFrame, folders: DataFrame, staging: str) -> DataFrame:
@@ -104,7 +117,7 @@ def stage_documents(documents: DataFrame, folders: DataFrame, staging: str) -> D
     lines = documents.join(folders.select("site_id", "folder"), "site_id")
     return cut_lineage(lines.repartition("site_id", "file_name").sortWithinPartitions("site_id", "file_name", "line_no")
                        .select("site_id", "folder", "file_name", "text", "urls")
-                       .mapInPandas(lambda batches: _stage_partition(batches, staging), STAGED))
+                       .mapInArrow(lambda batches: _stage_partition(batches, staging), STAGED))
 
 
 def _move(fs, source: str, target: str) -> None:
@@ -135,7 +148,7 @@ def _place_partition(batches, root: str, staging: str):
             outdated = posixpath.join(folder, f"sitemap-{shards + 1}.xml")
             while fs.get_file_info(outdated).type == pafs.FileType.File:
                 writer = _FileWriter(fs, spare)
-                writer.add(['<?xml version="1.0" encoding="UTF-8"?>', f'<urlset xmlns="{SITEMAP_NS}">', "</urlset>"])
+                writer.add(pa.array(['<?xml version="1.0" encoding="UTF-8"?>', f'<urlset xmlns="{SITEMAP_NS}">', "</urlset>"]))
                 writer.close()
                 _move(fs, spare, outdated)
                 outdated = posixpath.join(folder, f"sitemap-{int(_SHARD.search(outdated)[1]) + 1}.xml")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from crawlmap.plans.entries import SitemapBuild
 from crawlmap.plans.monitoring import entry_count_estimate
 from crawlmap.plans.render import ordered_entries, sitemap_documents
-from crawlmap.sources.tables import ContentTables
-from golden import AS_OF, EXPECTED, HOME, write_tables
+from crawlmap.sources.tables import ContentTables, SiteSubset
+from golden import AS_OF, EXPECTED, HOME, golden_rows, write_tables
 
 
 def _plan(df):
@@ -43,3 +43,14 @@ def test_builds_at_two_dates_share_what_has_no_date(spark, tmp_path):
     assert new.posts is old.posts and new.page_tree is old.page_tree and new.term_totals is old.term_totals
     found = ordered_entries(new.internal_entries()).orderBy("seq").collect()
     assert [(r["loc"][len(HOME):], str(r["lastmod"]), r["changefreq"], str(r["priority"])) for r in found] == EXPECTED
+
+
+def test_chosen_sites_are_read_without_a_shuffle(spark, tmp_path):
+    sites = spark.createDataFrame([(1,), (1,), (7,)], "site_id bigint")
+    chosen = SiteSubset(spark, write_tables(spark, str(tmp_path)), sites)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange hashpartitioning" not in chosen.raw("posts")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert chosen.raw("posts").count() == len(golden_rows()["posts"])
