@@ -10,11 +10,19 @@ DOCUMENT = "url array<struct<loc:string,lastmod:string,changefreq:string,priorit
 SHARD_ROWS = 1 << 40
 
 
-def _documents(spark: SparkSession, paths: list[str] | str, **options: str) -> DataFrame:
-    """One row per file with its elements, their texts as they are; a file holds at most 50,000 URLs."""
+#: Any element named ``sitemap``, with or without a namespace prefix; only index files have some.
+INDEX_ELEMENT = r"[<:]sitemap[\s/>]"
+
+
+def _texts(spark: SparkSession, paths: list[str] | str, **options: str) -> DataFrame:
+    """One row per file with its whole text; a file holds at most 50,000 URLs."""
+    return spark.read.options(**options).text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("source"), "value")
+
+
+def _documents(texts: DataFrame) -> DataFrame:
+    """One row per file with its elements, their texts as they are."""
     document = F.from_xml("value", DOCUMENT, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})
-    return (spark.read.options(**options).text(paths, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("source"), document.alias("file")).select("source", "file.*"))
+    return texts.select("source", document.alias("file")).select("source", "file.*")
 
 
 def _decoded(path: Column) -> Column:
@@ -40,13 +48,16 @@ def read_sitemaps(spark: SparkSession, paths: list[str] | str, file_name: str |
     within a folder.  Texts are as written, entities decoded; empty elements are null.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": file_name} if file_name else {}
-    files = _documents(spark, paths, **options)
-    shards = listed_shards(files.select("source", F.explode("sitemap.loc").alias("loc")))
+    texts = _texts(spark, paths, **options)
+    indexes = _documents(texts.where(F.col("value").rlike(INDEX_ELEMENT)))
+    shards = listed_shards(indexes.select("source", F.explode("sitemap.loc").alias("loc")))
     if shards:
         packed = ".gz" if file_name and file_name.endswith(".gz") else ""
-        files = files.unionByName(_documents(spark, [path + packed for path in shards]))
+        texts = texts.unionByName(_texts(spark, [path + packed for path in shards]))
+    files = _documents(texts)
     shard = F.coalesce(F.regexp_extract("source", r"-([0-9]+)\.xml(\.gz)?$", 1).try_cast("bigint"), F.lit(0))
-    rows = files.select("source", shard.alias("shard"), F.posexplode("url").alias("n", "url"))
+    # For a plain posexplode Spark would first look for empty lists, and parse every file again for that.
+    rows = files.select("source", shard.alias("shard"), F.posexplode_outer("url").alias("n", "url")).where("n IS NOT NULL")
     text = {name: F.nullif(F.col(f"url.{name}"), F.lit("")) for name in ("loc", "lastmod", "changefreq", "priority")}
     return rows.select("source", (F.col("shard") * SHARD_ROWS + F.col("n")).alias("place"), text["loc"].alias("loc"),
                        text["lastmod"].cast("date").alias("lastmod"), text["changefreq"].alias("changefreq"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from crawlmap.plans.entries import SitemapBuild
 from crawlmap.plans.monitoring import entry_count_estimate
 from crawlmap.plans.render import ordered_entries, sitemap_documents
+from crawlmap.sources.report import read_sitemaps
 from crawlmap.sources.tables import ContentTables, SiteSubset
 from golden import AS_OF, EXPECTED, HOME, golden_rows, write_tables
 
@@ -54,3 +55,13 @@ def test_chosen_sites_are_read_without_a_shuffle(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert chosen.raw("posts").count() == len(golden_rows()["posts"])
+
+
+def test_sitemaps_are_parsed_once(spark, tmp_path):
+    """Made-up files: one with URLs, one without."""
+    for name, urls in (("a", "<url><loc>http://x/1</loc></url><url><loc>http://x/2</loc></url>"), ("b", "")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "sitemap.xml").write_text(f"<urlset>{urls}</urlset>")
+    rows = read_sitemaps(spark, str(tmp_path), "sitemap.xml")
+    assert _plan(rows).count("from_xml(") == 1
+    assert [r["loc"] for r in rows.orderBy("place").collect()] == ["http://x/1", "http://x/2"]
